@@ -49,38 +49,62 @@ def window_sum(df: DataFrame, ts_col: str, size_us: int, slide_us: int | None =
                             [F.sum(F.col(value_col).cast("long")).alias(out)])
 
 
-def sessionize(df: DataFrame, ts_col: str, gap_us: int, by: Sequence[str] = (),
-               value_col: str = "n", stats: bool = False) -> DataFrame:
-    """Sessions per ``by`` group: ``*by, window_start, window_end, total``.
+def slot_summaries(df: DataFrame, ts_col: str, gap_us: int, by: Sequence[str] = (),
+                   value_col: str = "n") -> DataFrame:
+    """Reduce records to one interval per ``(*by, gap-wide slot)``.
 
-    With ``stats`` also ``records, min_n, max_n``.  Exact for any input order.
+    Columns: ``*by, _first, _last`` (epoch microseconds), ``_sum, _cnt, _min, _max``.
+    Records in one slot are less than a gap apart, so a slot never spans two
+    sessions; partial aggregation happens map-side.
     """
     by = list(by)
-    gap = int(gap_us)
     t = F.unix_micros(F.col(ts_col))
     v = F.col(value_col)
-    slot_aggs = [F.min(t).alias("_first"), F.max(t).alias("_last"),
-                 F.sum(v.cast("long")).alias("_sum")]
-    if stats:
-        slot_aggs += [F.count(F.lit(1)).alias("_cnt"), F.min(v).alias("_min"), F.max(v).alias("_max")]
-    slots = (df.where(F.col(ts_col).isNotNull())
-               .groupBy(*by, F.floor(t / F.lit(gap)).alias("_slot")).agg(*slot_aggs))
-    in_time = Window.partitionBy(*by).orderBy("_slot")
-    prev_last = F.lag("_last").over(in_time)
-    starts = slots.withColumn(
-        "_start", F.when(prev_last.isNull() | (F.col("_first") - prev_last > gap), F.col("_first")))
+    return (df.where(F.col(ts_col).isNotNull())
+              .groupBy(*by, F.floor(t / F.lit(int(gap_us))).alias("_slot"))
+              .agg(F.min(t).alias("_first"), F.max(t).alias("_last"), F.sum(v.cast("long")).alias("_sum"),
+                   F.count(F.lit(1)).alias("_cnt"), F.min(v).alias("_min"), F.max(v).alias("_max"))
+              .drop("_slot"))
+
+
+def merge_sessions(intervals: DataFrame, gap_us: int, by: Sequence[str] = ()) -> DataFrame:
+    """Chain intervals ``(_first, _last, _sum, _cnt, _min, _max)`` into sessions.
+
+    An interval starts a new session when its first instant is more than
+    ``gap_us`` after the latest instant of all earlier intervals of its group.
+    Output has the same columns, one row per session.
+    """
+    by = list(by)
+    in_time = Window.partitionBy(*by).orderBy("_first", "_last")
+    reach = F.max("_last").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+    starts = intervals.withColumn(
+        "_start", F.when(reach.isNull() | (F.col("_first") - reach > int(gap_us)), F.col("_first")))
     labelled = starts.withColumn(
         "_session", F.last("_start", ignorenulls=True).over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
-    out_aggs = [F.max("_last").alias("_end"), F.sum("_sum").alias("total")]
-    if stats:
-        out_aggs = [F.max("_last").alias("_end"), F.sum("_cnt").alias("records"), F.sum("_sum").alias("total"),
-                    F.min("_min").alias("min_n"), F.max("_max").alias("max_n")]
-    sessions = labelled.groupBy(*by, "_session").agg(*out_aggs)
-    cols = [*by,
-            F.timestamp_micros(F.col("_session")).alias("window_start"),
-            F.timestamp_micros(F.col("_end") + F.lit(gap)).alias("window_end")]
+    return (labelled.groupBy(*by, "_session")
+                    .agg(F.max("_last").alias("_last"), F.sum("_sum").alias("_sum"), F.sum("_cnt").alias("_cnt"),
+                         F.min("_min").alias("_min"), F.max("_max").alias("_max"))
+                    .withColumnRenamed("_session", "_first"))
+
+
+def session_rows(sessions: DataFrame, gap_us: int, by: Sequence[str] = (), stats: bool = False) -> DataFrame:
+    """Public session columns: ``*by, window_start, window_end, [records,] total[, min_n, max_n]``."""
+    by = list(by)
+    cols = [*by, F.timestamp_micros(F.col("_first")).alias("window_start"),
+            F.timestamp_micros(F.col("_last") + F.lit(int(gap_us))).alias("window_end")]
     if stats:
-        cols += ["records", "total", "min_n", "max_n"]
+        cols += [F.col("_cnt").alias("records"), F.col("_sum").alias("total"),
+                 F.col("_min").alias("min_n"), F.col("_max").alias("max_n")]
     else:
-        cols += ["total"]
+        cols += [F.col("_sum").alias("total")]
     return sessions.select(*cols)
+
+
+def sessionize(df: DataFrame, ts_col: str, gap_us: int, by: Sequence[str] = (),
+               value_col: str = "n", stats: bool = False) -> DataFrame:
+    """Sessions per ``by`` group: ``*by, window_start, window_end, total``.
+
+    With ``stats`` also ``records, min_n, max_n``.  Exact for any input order.
+    """
+    slots = slot_summaries(df, ts_col, gap_us, by, value_col)
+    return session_rows(merge_sessions(slots, gap_us, by), gap_us, by, stats)

@@ -20,6 +20,8 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+FEED_DDL = "seq long, received_at timestamp, sent_at timestamp, sender string, line string"
+
 FEEDS = ("text_feed", "number_feed", "pair_feed")
 
 
@@ -43,10 +45,17 @@ def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a feed folder (or file) as a stream with the declared schema."""
+    """Read a feed as a stream with the declared schema.
+
+    ``path`` is a folder that receives Parquet files, or one ``.parquet`` file
+    (streamed from its folder, filtered to that file name).
+    """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if path.endswith(".parquet"):
+        folder, name = os.path.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
 
 
