@@ -131,3 +131,25 @@ def ingest_line_feed_stream(spark: SparkSession, data_dir: str, feed: str = "pai
     q = jobs._start(recs, lambda b, i: write_batch(b, f"{work}/table", i), work)
     run_available(q)
     return read_batches(spark, f"{work}/table", FEED_DDL).drop("batch_id")
+
+
+# Plain SQL (DuckDB dialect) restating the results of the replayed jobs.
+_TEXT_RECS = "recs AS (SELECT * FROM text_feed QUALIFY row_number() OVER (PARTITION BY seq) = 1)"
+
+WORD_COUNT_JOB_SQL = "WITH " + _TEXT_RECS + """,
+arrs AS (SELECT seq, received_at,
+                CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                     ELSE string_split(rtrim(line, ' '), ' ') END AS a FROM recs),
+occ AS (SELECT seq, received_at, unnest(a) AS word, generate_subscripts(a, 1) - 1 AS pos FROM arrs)
+SELECT seq::BIGINT AS seq, pos::INTEGER AS pos, word,
+       row_number() OVER (PARTITION BY word ORDER BY received_at, seq, pos)::BIGINT AS count
+FROM occ"""
+
+KAFKA_RELAY_JOB_SQL = "WITH " + _TEXT_RECS + """
+SELECT seq::BIGINT AS seq, 'lines-relay' AS topic, NULL::BLOB AS key, encode(line) AS value FROM recs"""
+
+TEXT_FILE_SINK_SQL = "WITH " + _TEXT_RECS + " SELECT line FROM recs"
+
+FAN_OUT_DELIVERY_SQL = "WITH " + _TEXT_RECS + """
+SELECT t.target_id::BIGINT AS target_id, r.seq::BIGINT AS seq, r.line
+FROM recs r JOIN sink_targets t ON t.enabled"""
