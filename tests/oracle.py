@@ -16,7 +16,7 @@ def spark_rows(df: DataFrame) -> Counter:
     """Multiset of result rows, timestamps as epoch microseconds."""
     cols = [F.unix_micros(F.col(f.name)).alias(f.name) if isinstance(f.dataType, T.TimestampType)
             else F.col(f.name) for f in df.schema.fields]
-    return Counter(tuple(r) for r in df.select(*cols).collect())
+    return Counter(tuple(bytes(v) if isinstance(v, bytearray) else v for v in r) for r in df.select(*cols).collect())
 
 
 def duckdb_rows(sql: str, data_dir: str) -> tuple[list[str], Counter]:
