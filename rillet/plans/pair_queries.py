@@ -186,7 +186,7 @@ def udtf_window_apply_sorted(spark: SparkSession, data_dir: str, fn=sorted_value
 
 def approx_distinct_keys_per_window(spark: SparkSession, data_dir: str, size_us: int = 30 * SECOND_US,
                                     slide_us: int = 10 * SECOND_US) -> DataFrame:
-    """``window_start, window_end, distinct_keys`` (HyperLogLog++) per sliding window."""
+    """``window_start, window_end, distinct_keys`` (HyperLogLog sketch) per sliding window."""
     return sketches.approx_distinct_per_window(pairs(spark, data_dir), "received_at", "key", size_us, slide_us)
 
 

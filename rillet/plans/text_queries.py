@@ -78,10 +78,10 @@ def sliding_word_count(spark: SparkSession, data_dir: str, size_us: int = 30 * S
                                     "received_at", size_us, slide_us)
 
 
-def approx_distinct_words(spark: SparkSession, data_dir: str, rsd: float = 0.005) -> DataFrame:
-    """One row: estimated number of distinct words (HyperLogLog++)."""
+def approx_distinct_words(spark: SparkSession, data_dir: str, lg_k: int = 18) -> DataFrame:
+    """One row: estimated number of distinct words (HyperLogLog sketch)."""
     occurrences = text_records(spark, data_dir).select(F.explode(words(F.col("line"))).alias("word"))
-    return sketches.approx_distinct(occurrences, "word", rsd, out="distinct_words")
+    return sketches.approx_distinct(occurrences, "word", lg_k, out="distinct_words")
 
 
 def heavy_hitter_words(spark: SparkSession, data_dir: str, phi: float = 0.001, eps: float = 0.0005) -> DataFrame:
