@@ -153,3 +153,15 @@ TEXT_FILE_SINK_SQL = "WITH " + _TEXT_RECS + " SELECT line FROM recs"
 FAN_OUT_DELIVERY_SQL = "WITH " + _TEXT_RECS + """
 SELECT t.target_id::BIGINT AS target_id, r.seq::BIGINT AS seq, r.line
 FROM recs r JOIN sink_targets t ON t.enabled"""
+
+
+def watermarked_event_window_sum(spark: SparkSession, data_dir: str, size_us: int = 10 * SECOND_US,
+                                 delay: str = "10 seconds") -> DataFrame:
+    """``key, window_start, window_end, total`` per event-time window, late rows beyond the watermark dropped."""
+    return jobs.watermarked_event_window_sum(spark, _src(data_dir, "pair_feed"), scratch_path(spark, "event-wm"),
+                                             size_us, delay)
+
+
+def wall_clock_window_emit(spark: SparkSession, data_dir: str, size_us: int = 10 * SECOND_US) -> DataFrame:
+    """``key, window_start, window_end, total`` per key and window, emitted by wall-clock timeouts."""
+    return jobs.wall_clock_window_job(spark, _src(data_dir, "pair_feed"), scratch_path(spark, "wall-clock"), size_us)

@@ -535,3 +535,66 @@ def pair_running_sum_job(spark: SparkSession, source: str, work_dir: str, state_
 
     run_available(_start(sums, each, work_dir))
     return read_batches(spark, f"{work_dir}/out", schema).drop("batch_id")
+
+
+# ---------------------------------------------------------------- event time with a watermark
+
+def watermarked_event_window_sum(spark: SparkSession, source: str, work_dir: str, size_us: int = 10_000_000,
+                                 delay: str = "10 seconds", console: bool = True,
+                                 max_files: int | None = None) -> DataFrame:
+    """Per key, sums per tumbling window of ``sent_at``; rows later than the watermark are dropped.
+
+    The watermark trails the largest ``sent_at`` seen by ``delay``; a row whose
+    window has already closed under it no longer counts.  Copies are removed
+    within the same watermark.  Update mode writes new totals per batch; the
+    newest row per window is its final total.  Invalid lines and rows without
+    ``sent_at`` are skipped.  Result: ``key, window_start, window_end, total``.
+    """
+    feed = read_feed_stream(spark, source, max_files)
+    timed = (feed.where(F.col("sent_at").isNotNull()).select("seq", "sent_at", "line")
+                 .withWatermark("sent_at", delay).dropDuplicatesWithinWatermark(["seq"]))
+    parsed = (timed.select("sent_at", pair_key(F.col("line")).alias("key"),
+                           parse_pair_value(F.col("line")).alias("n")).where(F.col("n").isNotNull()))
+    sums = (parsed.groupBy("key", F.window("sent_at", micros(size_us)).alias("_w"))
+                  .agg(F.sum(F.col("n").cast("long")).alias("total"))
+                  .select("key", F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
+                          "total"))
+    schema = "key string, window_start timestamp, window_end timestamp, total long"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{work_dir}/out", batch_id)
+        _echo(spark, f"{work_dir}/out", batch_id, schema, None, console)
+
+    run_available(_start(sums, each, work_dir, mode="update"))
+    return latest_per_key(read_batches(spark, f"{work_dir}/out", schema), ["key", "window_start"],
+                          ["window_end", "total"]).select("key", "window_start", "window_end", "total")
+
+
+def wall_clock_window_job(spark: SparkSession, source: str, work_dir: str, size_us: int = 10_000_000,
+                          keyed: bool = True, idle_ms: int = 2000, console: bool = True,
+                          max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+    """Sum valid values per processing-time window and emit each window when the wall clock closes it.
+
+    Runs with a one-second processing-time trigger until the input is consumed
+    and every window has been emitted while the stream sat idle.
+    Result: ``key, window_start, window_end, total`` (key empty when not keyed).
+    """
+    from rillet.streaming.wall_clock import run_until_idle, wall_clock_window_sums
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    if keyed:
+        values = recs.select("received_at", pair_key(F.col("line")).alias("key"),
+                             parse_pair_value(F.col("line")).alias("n")).where(F.col("n").isNotNull())
+    else:
+        values = recs.select("received_at", parse_int(F.col("line")).alias("n")).where(F.col("n").isNotNull())
+    sums = wall_clock_window_sums(values, size_us, idle_ms, key_col="key" if keyed else None)
+    schema = "key string, window_start timestamp, window_end timestamp, total long"
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{work_dir}/out", batch_id)
+        _echo(spark, f"{work_dir}/out", batch_id, schema, None, console)
+
+    query = (sums.writeStream.outputMode("append").foreachBatch(each)
+                 .option("checkpointLocation", f"{work_dir}/checkpoint")
+                 .trigger(processingTime="1 second").start())
+    run_until_idle(query)
+    return read_batches(spark, f"{work_dir}/out", schema).drop("batch_id")
