@@ -53,7 +53,7 @@ def _parser() -> argparse.ArgumentParser:
 
 def main(argv: list[str] | None = None) -> None:
     args = _parser().parse_args(argv)
-    spark = build_session(args.master or "local[*]")
+    spark = build_session(args.master)
     common = dict(max_files=args.max_files)
     if args.job == "word-count":
         jobs.word_count_job(spark, args.source, args.work, **common)

@@ -22,10 +22,15 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app: str = "rillet",
+def build_session(master: str | None = "local[*]", app: str = "rillet",
                   shuffle_partitions: int = 8, **extra: str) -> SparkSession:
-    """Create (or reuse) a session with the settings the library assumes."""
-    builder = SparkSession.builder.master(master).appName(app)
+    """Create (or reuse) a session with the settings the library assumes.
+
+    ``master=None`` leaves the master to ``spark-submit`` or the cluster.
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra)
