@@ -21,12 +21,16 @@ ARRIVAL_ORDER = ("received_at", "seq")
 
 def assign_count_windows(values: DataFrame, size: int = 5, by: Sequence[str] = (),
                          order: Sequence[str] = ARRIVAL_ORDER, value_col: str = "n",
-                         buckets: int | None = None) -> DataFrame:
-    """Rows of full windows only: ``*by, seq, n, window_id, pos``."""
+                         buckets: int | None = None, cut_from: DataFrame | None = None) -> DataFrame:
+    """Rows of full windows only: ``*by, seq, n, window_id, pos``.
+
+    ``cut_from`` optionally gives a cheap source of the order column for the
+    range cut (see ``ordering.range_buckets``).
+    """
     if size < 1:
         raise ValueError("count window size must be positive")
     by = list(by)
-    numbered = ordered_prefix(values, order=order, by=by, pos_col="_p", buckets=buckets)
+    numbered = ordered_prefix(values, order=order, by=by, pos_col="_p", buckets=buckets, cut_from=cut_from)
     full_rows = F.col("_group_rows") - F.col("_group_rows") % size
     return (numbered.where(F.col("_p") < full_rows)
                   .select(*by, "seq", value_col,

@@ -26,18 +26,23 @@ def _default_buckets(df: DataFrame) -> int:
 
 
 def range_buckets(df: DataFrame, time_col: str, buckets: int | None = None,
-                  relative_error: float | None = None) -> DataFrame:
+                  relative_error: float | None = None, cut_from: DataFrame | None = None) -> DataFrame:
     """Add ``_range_bucket``: the index of the quantile range ``time_col`` falls in.
 
     The split points come from ``approxQuantile`` (one pass, bounded output of
     ``buckets - 1`` values); ``Bucketizer`` assigns ranges by binary search on
-    the executors.  Ties on one instant stay in one range.
+    the executors.  Ties on one instant stay in one range.  ``cut_from`` may
+    supply a cheaper DataFrame with a similar distribution of ``time_col``
+    (say, the raw column before parsing and de-duplication); split points only
+    balance the work, so any choice gives the same final result.
     """
     buckets = buckets or _default_buckets(df)
     relative_error = relative_error or 1.0 / (8 * buckets)
     micros = df.withColumn("_order_us", F.unix_micros(F.col(time_col)).cast("double"))
+    source = micros if cut_from is None else cut_from.select(
+        F.unix_micros(F.col(time_col)).cast("double").alias("_order_us"))
     probs = [i / buckets for i in range(1, buckets)]
-    cuts = micros.approxQuantile("_order_us", probs, relative_error) if probs else []
+    cuts = source.approxQuantile("_order_us", probs, relative_error) if probs else []
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_order_us", outputCol=BUCKET,
                           handleInvalid="keep").transform(micros)
@@ -46,19 +51,20 @@ def range_buckets(df: DataFrame, time_col: str, buckets: int | None = None,
 
 def ordered_prefix(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
                    pos_col: str = "pos", sum_col: str | None = None,
-                   running_col: str = "running_total", buckets: int | None = None) -> DataFrame:
+                   running_col: str = "running_total", buckets: int | None = None,
+                   cut_from: DataFrame | None = None) -> DataFrame:
     """Number rows 0, 1, 2, ... in ``order`` within each ``by`` group.
 
     With ``sum_col``, also add the running 64-bit sum of that column up to and
     including each row.  ``order`` must be unique within a group and its first
     column must be a timestamp (it drives the range cut).
 
-    Each row also carries ``_group_rows``, the size of its ``by`` group, so
+    ``cut_from`` is passed to ``range_buckets``.  Each row also carries ``_group_rows``, the size of its ``by`` group, so
     callers can drop short tails without another pass.
     """
     by = list(by)
     order_cols = [F.col(c) for c in order]
-    b = range_buckets(df, order[0], buckets)
+    b = range_buckets(df, order[0], buckets, cut_from=cut_from)
 
     aggs = [F.count(F.lit(1)).alias("_n")]
     if sum_col:

@@ -33,7 +33,7 @@ def split_by_rule(records: DataFrame, error: Column) -> tuple[DataFrame, DataFra
 
 
 def late_rows(records: DataFrame, delay_us: int, order=("received_at", "seq"), event_col: str = "sent_at",
-              buckets: int | None = None) -> DataFrame:
+              buckets: int | None = None, cut_from: DataFrame | None = None) -> DataFrame:
     """Records whose event time trails the largest event time seen before them.
 
     For each record (in arrival ``order``) ``m`` is the largest ``event_col`` among
@@ -45,7 +45,7 @@ def late_rows(records: DataFrame, delay_us: int, order=("received_at", "seq"), e
     """
     ev = F.unix_micros(F.col(event_col))
     timed = records.where(F.col(event_col).isNotNull()).withColumn("_ev", ev)
-    b = range_buckets(timed, order[0], buckets)
+    b = range_buckets(timed, order[0], buckets, cut_from=cut_from)
     per_range = b.groupBy(BUCKET).agg(F.max("_ev").alias("_range_max"))
     seeds = per_range.withColumn(
         "_seed", F.max("_range_max").over(Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)))

@@ -30,12 +30,24 @@ def parsed_pairs(records_df: DataFrame) -> DataFrame:
 
 
 def numbers(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Valid integer records: ``<cols>, n`` (default ``seq, received_at, n``)."""
-    cols = cols or ("seq", "received_at")
-    return parsed_numbers(records(read_feed(spark, data_dir, "number_feed"), *cols, "line"))
+    """Valid integer records: ``<cols>, n`` (default ``seq, received_at, n``).
+
+    Lines are parsed before copies are removed: a copy parses to the same row,
+    so only the narrow parsed rows of valid lines enter the de-duplication
+    shuffle, grouped by all their columns in a hash aggregate.
+    """
+    cols = list(cols or ("seq", "received_at"))
+    cols = cols if "seq" in cols else ["seq"] + cols
+    return parsed_numbers(read_feed(spark, data_dir, "number_feed").select(*cols, "line")).distinct()
 
 
 def pairs(spark: SparkSession, data_dir: str, *cols: str) -> DataFrame:
-    """Valid pair records: ``<cols>, n, key`` (default ``seq, received_at``)."""
-    cols = cols or ("seq", "received_at")
-    return parsed_pairs(records(read_feed(spark, data_dir, "pair_feed"), *cols, "line"))
+    """Valid pair records: ``<cols>, n, key`` (default ``seq, received_at``), parsed before copies are removed."""
+    cols = list(cols or ("seq", "received_at"))
+    cols = cols if "seq" in cols else ["seq"] + cols
+    return parsed_pairs(read_feed(spark, data_dir, "pair_feed").select(*cols, "line")).distinct()
+
+
+def arrival_times(spark: SparkSession, data_dir: str, feed: str) -> DataFrame:
+    """The raw ``received_at`` column of a feed: a one-column scan used to cut arrival-time ranges."""
+    return read_feed(spark, data_dir, feed).select("received_at")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from rillet.operators import count_windows as cw
 from rillet.operators import sketches
 from rillet.operators.time_windows import sessionize, window_sum
-from rillet.plans.inputs import numbers
+from rillet.plans.inputs import arrival_times, numbers
 
 SECOND_US = 1_000_000
 
@@ -76,6 +76,11 @@ SELECT make_timestamp(min(epoch_us(received_at))) AS window_start,
 FROM sess GROUP BY sid"""
 
 
+def _count_windows(spark: SparkSession, data_dir: str, values: DataFrame, size: int) -> DataFrame:
+    """Full count windows of ``values``, with arrival-time ranges cut from the raw feed column."""
+    return cw.assign_count_windows(values, size, cut_from=arrival_times(spark, data_dir, "number_feed"))
+
+
 def parse_int_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """``seq, received_at, n`` for every distinct integer record that passes the rule."""
     return numbers(spark, data_dir).select("seq", "received_at", "n")
@@ -88,35 +93,35 @@ def threshold_filter_job(spark: SparkSession, data_dir: str, threshold: int = 5)
 
 def count_window_assign(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """``seq, n, window_id, pos``: arrival-ordered count windows, full windows only."""
-    return cw.assign_count_windows(numbers(spark, data_dir), size)
+    return _count_windows(spark, data_dir, numbers(spark, data_dir), size)
 
 
 def count_window_sum(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """``window_id, total``: 64-bit sum of each full count window."""
-    return cw.count_window_sum(cw.assign_count_windows(numbers(spark, data_dir), size))
+    return cw.count_window_sum(_count_windows(spark, data_dir, numbers(spark, data_dir), size))
 
 
 def count_window_reduce(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """``window_id, total``: left fold with addition, seeded by the first value."""
-    return cw.count_window_fold(cw.assign_count_windows(numbers(spark, data_dir), size),
+    return cw.count_window_fold(_count_windows(spark, data_dir, numbers(spark, data_dir), size),
                                 lambda acc, x: acc + x)
 
 
 def count_window_fold_difference(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """``window_id, result``: left fold with subtraction, which exposes order and seed."""
-    return cw.count_window_fold(cw.assign_count_windows(numbers(spark, data_dir), size),
+    return cw.count_window_fold(_count_windows(spark, data_dir, numbers(spark, data_dir), size),
                                 lambda acc, x: acc - x, out="result")
 
 
 def count_window_sort(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """``window_id, pos, n``: each full window's values in ascending order."""
-    return cw.count_window_sorted(cw.assign_count_windows(numbers(spark, data_dir), size))
+    return cw.count_window_sorted(_count_windows(spark, data_dir, numbers(spark, data_dir), size))
 
 
 def filtered_count_window_sum(spark: SparkSession, data_dir: str, threshold: int = 5, size: int = 5) -> DataFrame:
     """Keep ``n >= threshold``, then sum each full count window of the kept values."""
     kept = numbers(spark, data_dir).where(F.col("n") >= threshold)
-    return cw.count_window_sum(cw.assign_count_windows(kept, size))
+    return cw.count_window_sum(_count_windows(spark, data_dir, kept, size))
 
 
 def tumbling_sum(spark: SparkSession, data_dir: str, size_us: int = 10 * SECOND_US) -> DataFrame:

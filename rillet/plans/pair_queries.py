@@ -15,7 +15,7 @@ from rillet.operators import custom, sketches
 from rillet.operators.ordering import ordered_prefix
 from rillet.operators.quality import late_rows
 from rillet.operators.time_windows import sessionize, window_sum
-from rillet.plans.inputs import pairs
+from rillet.plans.inputs import arrival_times, pairs
 from rillet.sources.feeds import read_feed, records
 
 SECOND_US = 1_000_000
@@ -123,13 +123,15 @@ def console_render_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_running_sum(spark: SparkSession, data_dir: str) -> DataFrame:
     """``seq, key, n, running_total`` per key in arrival order (hot keys split by time range)."""
     rows = ordered_prefix(pairs(spark, data_dir), order=("received_at", "seq"), by=["key"],
-                          pos_col="_pos", sum_col="n", running_col="running_total")
+                          pos_col="_pos", sum_col="n", running_col="running_total",
+                          cut_from=arrival_times(spark, data_dir, "pair_feed"))
     return rows.select("seq", "key", "n", "running_total")
 
 
 def keyed_count_window_sum(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
     """``key, window_id, total``: per key, sum of each full count window of that key's values."""
-    assigned = cw.assign_count_windows(pairs(spark, data_dir), size, by=["key"])
+    assigned = cw.assign_count_windows(pairs(spark, data_dir), size, by=["key"],
+                                       cut_from=arrival_times(spark, data_dir, "pair_feed"))
     return cw.count_window_sum(assigned, by=["key"])
 
 
@@ -198,4 +200,4 @@ def heavy_hitter_keys(spark: SparkSession, data_dir: str, phi: float = 0.01, eps
 def late_row_report(spark: SparkSession, data_dir: str, delay_us: int = 10 * SECOND_US) -> DataFrame:
     """``seq, sent_at, received_at, lateness_us`` for rows trailing the latest sender time by > delay."""
     recs = records(read_feed(spark, data_dir, "pair_feed"), "seq", "received_at", "sent_at")
-    return late_rows(recs, delay_us)
+    return late_rows(recs, delay_us, cut_from=arrival_times(spark, data_dir, "pair_feed"))

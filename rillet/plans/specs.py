@@ -13,18 +13,19 @@ from pyspark.sql import functions as F
 
 from rillet.operators import count_windows as cw
 from rillet.operators.time_windows import sessionize, window_sum
-from rillet.plans.inputs import numbers, pairs
+from rillet.plans.inputs import arrival_times, numbers, pairs
 from rillet.sources.feeds import read_table
 
 OUTPUT = ["spec_id", "key", "window_start", "window_end", "window_index", "total"]
 
 
-def spec_sums(values: DataFrame, spec: dict) -> DataFrame:
+def spec_sums(values: DataFrame, spec: dict, cut_from: DataFrame | None = None) -> DataFrame:
     """Window sums of one setting over already parsed values (``key`` present when keyed)."""
     kind, keyed = spec["kind"], bool(spec["keyed"])
     by = ["key"] if keyed else []
     if kind == "count":
-        out = cw.count_window_sum(cw.assign_count_windows(values, int(spec["count_size"]), by=by), by=by)
+        assigned = cw.assign_count_windows(values, int(spec["count_size"]), by=by, cut_from=cut_from)
+        out = cw.count_window_sum(assigned, by=by)
         out = (out.withColumnRenamed("window_id", "window_index")
                   .withColumn("window_start", F.lit(None).cast("timestamp"))
                   .withColumn("window_end", F.lit(None).cast("timestamp")))
@@ -51,7 +52,7 @@ def window_sums_by_spec(spark: SparkSession, data_dir: str) -> DataFrame:
     for spec in specs:
         if spec["feed"] not in feeds:
             raise ValueError(f"setting {spec['spec_id']} names unknown feed {spec['feed']!r}")
-        parts.append(spec_sums(feeds[spec["feed"]], spec))
+        parts.append(spec_sums(feeds[spec["feed"]], spec, arrival_times(spark, data_dir, spec["feed"])))
     result = parts[0]
     for p in parts[1:]:
         result = result.unionByName(p)
