@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from rillet.functions.parsing import upper_line, words
 from rillet.operators import custom, sketches, text
-from rillet.plans.inputs import text_records
+from rillet.operators.ordering import ordered_prefix
+from rillet.plans.inputs import arrival_times, text_records
 
 SECOND_US = 1_000_000
 
@@ -119,3 +120,16 @@ def map_lines_column(spark: SparkSession, data_dir: str,
                      fn: Callable[[Column], Column] = upper_line) -> DataFrame:
     """``seq, value = fn(line)`` with a Column function, kept inside the JVM."""
     return custom.map_column(text_records(spark, data_dir), fn)
+
+
+def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``seq, pos, word, count``: each word's count so far at every occurrence, in arrival order.
+
+    The batch form of the streaming word-count job.  Occurrences are numbered
+    per word in ``(received_at, seq, pos)`` order with the range-cut numbering,
+    so a very frequent word is spread over many tasks.
+    """
+    occ = text.split_words(text_records(spark, data_dir, "seq", "received_at", "line"), keep=("seq", "received_at"))
+    numbered = ordered_prefix(occ, order=("received_at", "seq", "pos"), by=["word"], pos_col="_k",
+                              cut_from=arrival_times(spark, data_dir, "text_feed"))
+    return numbered.select("seq", "pos", "word", (F.col("_k") + 1).alias("count"))

@@ -31,6 +31,7 @@ CASES = [
     (qq.bad_line_quarantine, qq.BAD_LINE_QUARANTINE_SQL),
     (sq.word_totals_merge, tq.WORD_COUNT_SQL), (sq.kafka_relay_job, sq.KAFKA_RELAY_JOB_SQL),
     (sq.text_file_sink, sq.TEXT_FILE_SINK_SQL), (sq.fan_out_delivery, sq.FAN_OUT_DELIVERY_SQL),
+    (tq.word_count_running, sq.WORD_COUNT_JOB_SQL),
 ]
 
 
