@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from rillet.llm.language import language_of, learn_profiles
 from rillet.llm.mixing import mix_sources, words_taken
+from rillet.llm.near_duplicates import near_duplicate_classes
 from rillet.llm.packing import pack, token_pieces
 from rillet.llm.quality_rules import judge_quality
+from rillet.llm.repeated_passages import remove_repeats
 from rillet.llm.rule_ensemble import classify_quality
 from rillet.llm.section_tokens import section_token_counts
 from rillet.llm.tables import fold, read_table
@@ -62,3 +64,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's token pieces in as few sequences of 2,048 tokens as possible."""
     return pack(token_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(default_tokenizer())))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and whether it is the one to keep."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents")).select("doc_id", "class_id", "kept")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document occurs earlier in the corpus, and the digest of what is left."""
+    cut = remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    removed = F.col("n_bytes") - F.length("kept")
+    return cut.select("doc.doc_id", "n_bytes", removed.cast("bigint").alias("n_removed"),
+                      F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
