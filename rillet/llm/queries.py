@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.embedding_neighbours import linked_embeddings
 from rillet.llm.language import language_of, learn_profiles
 from rillet.llm.mixing import mix_sources, words_taken
 from rillet.llm.near_duplicates import near_duplicate_classes
@@ -77,3 +78,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     removed = F.col("n_bytes") - F.length("kept")
     return cut.select("doc.doc_id", "n_bytes", removed.cast("bigint").alias("n_removed"),
                       F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of near-duplicates of every embedding and the group it belongs to."""
+    return linked_embeddings(read_table(spark, data_dir, "embeddings"))
