@@ -113,7 +113,8 @@ def pack_group(lengths: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarr
     """Sequence, offset and whether the place is settled, for the pieces of one group.
 
     Unless it is the ``last``, a group gives back its emptiest sequences: one,
-    and as many more as hold the free space of the sequences above the bound.
+    and as many more as hold the free space of the sequences above the bound,
+    but no more than a quarter, so that each turn has fewer pieces to place.
     """
     sequence, offset = best_fit_decreasing(lengths, capacity)
     if last:
@@ -121,7 +122,8 @@ def pack_group(lengths: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarr
     free = capacity - np.bincount(sequence, lengths).astype(np.int64)
     above = len(free) - fewest_sequences(lengths, capacity)
     emptiest = np.argsort(-free, kind="stable")
-    given = emptiest[: 1 + np.searchsorted(np.cumsum(free[emptiest]), above * capacity) if above else 1]
+    needed = int(np.searchsorted(np.cumsum(free[emptiest]), above * capacity)) if above else 0
+    given = emptiest[:1 + min(needed, len(free) // 4)]
     return sequence, offset, ~np.isin(sequence, given)
 
 
