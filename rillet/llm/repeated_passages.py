@@ -24,7 +24,7 @@ from rillet.llm.tables import stored
 
 LENGTH = 100
 ANCHOR = 32
-GROUP_BYTES = 8_000_000
+GROUP_BYTES = 2_000_000
 
 #: Where a stretch starts; as bytes, places sort by document and position.
 PLACE = np.dtype([("id", ">u8"), ("crc", ">u4"), ("start", ">u4")])
@@ -69,8 +69,8 @@ def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
                 [pa.array(anchor[new].view(np.int64)), pa.array(stretch[new].view(np.int64)), pa.array(count[order][new]), held],
                 names=["anchor", "stretch", "count", "places"])
 
-        for number, crc, text in zip(*(batch[c].to_pylist() for c in ("id", "crc", "text"))):
-            data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
+        for number, crc, text in zip(batch["id"].to_pylist(), batch["crc"].to_pylist(), batch["text"]):
+            data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
             first, last, position = anchor_stretches(data)
             if not len(first):
                 continue
@@ -81,7 +81,7 @@ def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             counts.append((last - first + 1).astype(np.int32))
             places.append(place)
             waiting += len(first)
-            if waiting > 500_000:
+            if waiting > 250_000:
                 yield rows()
                 anchors, hashes, counts, places, waiting = [], [], [], [], 0
         if waiting:
