@@ -23,6 +23,8 @@ from rillet.llm.tables import labelled, stored
 MAX_PER_CLASS = 4_000
 FEATURES = 1_000
 BEGINNINGS = (3, 4, 5, 6)
+#: Least difference between the labels, in standard errors, that a feature must show; chance alone stays below it.
+SIGNIFICANCE = 5.0
 
 #: Names of groups in English, German, French and Spanish. Words of one row can replace each other.
 GROUP_NAMES = (
@@ -99,7 +101,7 @@ class ToxicityModel:
 
 
 def select_features(sample: DataFrame, size: int) -> list[str]:
-    """The ``size`` features whose document frequencies differ most between the labels."""
+    """At most ``size`` features whose document frequencies differ most, and significantly, between the labels."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             in_toxic, in_other = Counter(), Counter()
@@ -114,9 +116,10 @@ def select_features(sample: DataFrame, size: int) -> list[str]:
     totals = sample.agg(F.sum("label"), F.sum(1 - F.col("label"))).first()
     share = lambda name, total: (F.col(name) + 0.5) / (float(total) + 1)
     both = (F.col("toxic") + F.col("other") + 1) / (float(sum(totals)) + 2)
-    gap = F.abs(share("toxic", totals[0]) - share("other", totals[1])) / F.sqrt(both * (1 - both))
+    spread = F.sqrt(both * (1 - both)) * float(np.sqrt(1 / totals[0] + 1 / totals[1]))
+    gap = F.abs(share("toxic", totals[0]) - share("other", totals[1])) / spread
     summed = counts.groupBy("feature").agg(F.sum("toxic").alias("toxic"), F.sum("other").alias("other"))
-    chosen = summed.where("toxic + other >= 3").orderBy(F.desc(gap), "feature").limit(size)
+    chosen = summed.where((F.col("toxic") + F.col("other") >= 3) & (gap >= SIGNIFICANCE)).orderBy(F.desc(gap), "feature").limit(size)
     return [row.feature for row in chosen.select("feature").collect()]
 
 
