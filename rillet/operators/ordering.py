@@ -43,6 +43,8 @@ def range_buckets(df: DataFrame, time_col: str, buckets: int | None = None,
         F.unix_micros(F.col(time_col)).cast("double").alias("_order_us"))
     probs = [i / buckets for i in range(1, buckets)]
     cuts = source.approxQuantile("_order_us", probs, relative_error) if probs else []
+    if not cuts:  # no row has a time
+        return df.withColumn(BUCKET, F.lit(0))
     splits = [float("-inf")] + sorted(set(c for c in cuts if c is not None)) + [float("inf")]
     bucketed = Bucketizer(splits=splits, inputCol="_order_us", outputCol=BUCKET,
                           handleInvalid="keep").transform(micros)

@@ -8,6 +8,7 @@ returns the job's result as a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rillet.session import scratch_path
 from rillet.sources.feeds import FEED_DDL, FEED_SCHEMA, read_table, table_path
@@ -126,8 +127,7 @@ def pair_running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_line_feed_stream(spark: SparkSession, data_dir: str, feed: str = "pair_feed") -> DataFrame:
     """The distinct records of a feed written as a table by a stream, read back."""
     work = scratch_path(spark, "ingest")
-    recs = jobs._records(spark, _src(data_dir, feed), *FEED_SCHEMA.fieldNames(), max_files=None,
-                         delay=jobs.DEDUP_DELAY)
+    recs = jobs._records(spark, _src(data_dir, feed), *FEED_SCHEMA.fieldNames(), max_files=None)
     q = jobs._start(recs, lambda b, i: write_batch(b, f"{work}/table", i), work)
     run_available(q)
     return read_batches(spark, f"{work}/table", FEED_DDL).drop("batch_id")
@@ -163,5 +163,10 @@ def watermarked_event_window_sum(spark: SparkSession, data_dir: str, size_us: in
 
 
 def wall_clock_window_emit(spark: SparkSession, data_dir: str, size_us: int = 10 * SECOND_US) -> DataFrame:
-    """``key, window_start, window_end, total`` per key and window, emitted by wall-clock timeouts."""
-    return jobs.wall_clock_window_job(spark, _src(data_dir, "pair_feed"), scratch_path(spark, "wall-clock"), size_us)
+    """``key, window_start, window_end, total`` per window, emitted by wall-clock timeouts.
+
+    Windows over the number feed have a null key; those of the pair feed are per key.
+    """
+    pairs = jobs.wall_clock_window_job(spark, _src(data_dir, "pair_feed"), scratch_path(spark, "wall-clock"), size_us)
+    numbers = jobs.wall_clock_window_job(spark, _src(data_dir, "number_feed"), scratch_path(spark, "wall-clock"), size_us, keyed=False)
+    return pairs.unionByName(numbers.withColumn("key", F.lit(None).cast("string")))

@@ -19,6 +19,9 @@ DEFAULT_CONF = {
     "spark.ui.showConsoleProgress": "false",
     # Locale-independent full Unicode case mapping for upper().
     "spark.sql.icu.caseMappings.enabled": "true",
+    # Streams remember every record number they have seen; that state must not live in memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 

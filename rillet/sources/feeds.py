@@ -38,10 +38,15 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a feed in batch with the declared schema.
 
-    The schema is imposed rather than inferred, so a file whose columns do not
-    match fails at read time instead of producing wrong types downstream.
+    Parquet fills a missing column with nulls, so the stored columns are
+    compared first: a renamed, missing or differently typed one is an error.
     """
-    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, name))
+    path = table_path(data_dir, name)
+    found = {field.name: field.dataType for field in spark.read.parquet(path).schema}
+    wrong = [field.name for field in FEED_SCHEMA if found.get(field.name) != field.dataType]
+    if wrong:
+        raise ValueError(f"{path} does not hold the feed columns {', '.join(wrong)} in their declared types")
+    return spark.read.schema(FEED_SCHEMA).parquet(path)
 
 
 def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -59,24 +64,16 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def records(feed: DataFrame, *columns: str, watermark: str | None = None) -> DataFrame:
+def records(feed: DataFrame, *columns: str) -> DataFrame:
     """Distinct records of a feed: one row per ``seq``.
 
     ``columns`` prunes the row before the de-duplication shuffle, so long lines
     are only moved when the caller needs them.  Copies are equal in every
     column, so keeping any one of them is exact.  On a stream the seen ``seq``
-    values live in the state store; with ``watermark`` (a delay on
-    ``received_at``) that state is bounded: a copy has its original's
-    ``received_at``, so it is recognised for as long as the original could be.
+    values stay in the state store: files of several receivers overlap in time,
+    so no age makes a record safe to drop.
     """
     cols = list(columns) if columns else feed.columns
     if "seq" not in cols:
         cols = ["seq"] + cols
-    df = feed.select(*cols)
-    if feed.isStreaming and watermark:
-        if "received_at" not in cols:
-            df = feed.select(*(cols + ["received_at"]))
-        return (df.withWatermark("received_at", watermark)
-                  .dropDuplicatesWithinWatermark(["seq"])
-                  .select(*cols))
-    return df.dropDuplicates(["seq"])
+    return feed.select(*cols).dropDuplicates(["seq"])

@@ -1,7 +1,7 @@
 """Streaming jobs: read a feed as a stream, process it, print and keep results.
 
 Every job reads its source once with the declared schema, removes redelivered
-copies in the state store (bounded by a watermark on ``received_at``), and ends
+copies by the record numbers kept in the state store, and ends
 in ``foreachBatch``: results are written per batch (idempotent on retry), then
 printed.  With ``availableNow`` the job processes what is there and stops, so
 the same code serves a live deployment and a bounded replay.
@@ -36,11 +36,9 @@ from rillet.sources.feeds import read_feed_stream, records
 from rillet.streaming.runner import (fail_on_invalid, latest_before, latest_per_key, print_rows,
                                      read_batches, run_available, write_batch, written_batches)
 
-DEDUP_DELAY = "1 hour"
 
-
-def _records(spark: SparkSession, source: str, *cols: str, max_files: int | None, delay: str) -> DataFrame:
-    return records(read_feed_stream(spark, source, max_files), *cols, watermark=delay)
+def _records(spark: SparkSession, source: str, *cols: str, max_files: int | None) -> DataFrame:
+    return records(read_feed_stream(spark, source, max_files), *cols)
 
 
 def _start(df: DataFrame, each: Callable[[DataFrame, int], None], work_dir: str, mode: str = "append"):
@@ -57,9 +55,9 @@ def _echo(spark: SparkSession, base: str, batch_id: int, schema: str, render, co
 # ---------------------------------------------------------------- stateless relays
 
 def upper_case_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                   max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     """Upper-case every received line and print it.  Result: ``seq, line``."""
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     out = recs.select("seq", upper_line(F.col("line")).alias("line"))
     schema = "seq long, line string"
 
@@ -72,13 +70,13 @@ def upper_case_job(spark: SparkSession, source: str, work_dir: str, console: boo
 
 
 def checked_echo_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                     max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     """Echo integer lines while checking each parses; any bad line fails the job.
 
     The parsed values are not used, yet every line is checked before its batch
     is written.  Result: ``seq, line``.
     """
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     schema = "seq long, line string"
 
     def each(batch: DataFrame, batch_id: int) -> None:
@@ -91,13 +89,13 @@ def checked_echo_job(spark: SparkSession, source: str, work_dir: str, console: b
 
 
 def text_file_sink(spark: SparkSession, source: str, out_dir: str, work_dir: str,
-                   max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                   max_files: int | None = None) -> DataFrame:
     """Write every received line to text files under ``out_dir`` (one folder per batch).
 
     Lines are written byte for byte and separated by line feeds only; the
     folder is read back the same way.  Result: ``line``.
     """
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("line"), out_dir, batch_id, fmt="text", lineSep="\n")
@@ -132,7 +130,7 @@ MESSAGE_SCHEMA = "seq long, topic string, key binary, value binary"
 
 def kafka_relay_job(spark: SparkSession, source: str, work_dir: str, topic: str,
                     brokers: str | None = None, console: bool = True,
-                    max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                    max_files: int | None = None) -> DataFrame:
     """Relay every line unchanged to one topic and to the console, reading the source once.
 
     Messages have no key and the line's UTF-8 bytes as value.  Each batch's
@@ -140,7 +138,7 @@ def kafka_relay_job(spark: SparkSession, source: str, work_dir: str, topic: str,
     which is the returned record of what was sent: ``seq, topic, key, value``.
     Without ``brokers`` nothing leaves the job but that record.
     """
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
@@ -159,7 +157,7 @@ def kafka_relay_job(spark: SparkSession, source: str, work_dir: str, topic: str,
 
 def fan_out_delivery(spark: SparkSession, source: str, targets: DataFrame, work_dir: str,
                      path_root: str | None = None, console: bool = True, connect: bool = True,
-                     max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                     max_files: int | None = None) -> DataFrame:
     """Deliver every line to every enabled target, reading the source once per batch.
 
     ``targets`` is the small settings table (``target_id, kind, topic, brokers,
@@ -169,7 +167,7 @@ def fan_out_delivery(spark: SparkSession, source: str, targets: DataFrame, work_
     each target received is kept per batch and returned: ``target_id, seq, line``.
     """
     enabled = [r.asDict() for r in targets.where(F.col("enabled")).orderBy("target_id").collect()]
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
 
     def target_path(t: dict) -> str:
         path = t["path"] or f"target-{t['target_id']}"
@@ -228,8 +226,7 @@ def _running_counts(buckets: int):
 
 
 def word_count_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                   state_buckets: int | None = None, max_files: int | None = None,
-                   delay: str = DEDUP_DELAY) -> DataFrame:
+                   state_buckets: int | None = None, max_files: int | None = None) -> DataFrame:
     """Each word's running count after every occurrence, printed as ``(word,count)``.
 
     Totals live in the state store, grouped by a hash bucket of the word so one
@@ -239,7 +236,7 @@ def word_count_job(spark: SparkSession, source: str, work_dir: str, console: boo
     """
     buckets = state_buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ship_package(spark)
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     occ = _word_rows(recs).withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
     counted = occ.groupBy("_bucket").applyInPandasWithState(
         _running_counts(buckets), "seq long, pos int, word string, count long",
@@ -256,12 +253,12 @@ def word_count_job(spark: SparkSession, source: str, work_dir: str, console: boo
 
 
 def word_count_update_stream(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                             max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                             max_files: int | None = None) -> DataFrame:
     """Per micro-batch, the new totals of the words that batch changed (update mode).
 
     Result: ``batch_id, word, count``; the newest row of each word is its total.
     """
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     totals = recs.select(F.explode(words(F.col("line"))).alias("word")).groupBy("word").count()
     schema = "word string, count long"
 
@@ -275,7 +272,7 @@ def word_count_update_stream(spark: SparkSession, source: str, work_dir: str, co
 
 
 def word_totals_merge(spark: SparkSession, source: str, table_dir: str, work_dir: str,
-                      max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                      max_files: int | None = None) -> DataFrame:
     """Keep a persistent ``word, count`` table up to date, merging each batch into it.
 
     Each batch adds its word counts to the previous version of the table and
@@ -283,7 +280,7 @@ def word_totals_merge(spark: SparkSession, source: str, table_dir: str, work_dir
     batch rebuilds the same version, and a restart continues from the last one.
     Result: the newest version of the table.
     """
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
 
     def each(batch: DataFrame, batch_id: int) -> None:
         fresh = batch.select(F.explode(words(F.col("line"))).alias("word")).groupBy("word").agg(
@@ -335,7 +332,7 @@ COUNT_EMITS = {
 
 
 def count_window_job(spark: SparkSession, source: str, work_dir: str, size: int = 5, emit: str = "sum",
-                     console: bool = True, max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                     console: bool = True, max_files: int | None = None) -> DataFrame:
     """Cut valid integer lines into windows of ``size`` in arrival order and emit each full window.
 
     ``emit`` is ``sum``, ``reduce`` (left fold with addition) or ``sort``.  An
@@ -345,7 +342,7 @@ def count_window_job(spark: SparkSession, source: str, work_dir: str, size: int
     """
     if emit not in COUNT_EMITS:
         raise ValueError(f"emit must be one of {sorted(COUNT_EMITS)}")
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     state_dir, out_dir = f"{work_dir}/state", f"{work_dir}/out"
     schema = COUNT_EMITS[emit]
 
@@ -392,8 +389,7 @@ def count_window_job(spark: SparkSession, source: str, work_dir: str, size: int
 # ---------------------------------------------------------------- time windows
 
 def window_sum_job(spark: SparkSession, source: str, work_dir: str, size_us: int, slide_us: int | None = None,
-                   keyed: bool = False, console: bool = True, max_files: int | None = None,
-                   delay: str = DEDUP_DELAY) -> DataFrame:
+                   keyed: bool = False, console: bool = True, max_files: int | None = None) -> DataFrame:
     """Sum valid values per tumbling or sliding window of ``received_at`` (per key if ``keyed``).
 
     Spark's windowed aggregation runs in update mode: each batch writes the new
@@ -401,7 +397,7 @@ def window_sum_job(spark: SparkSession, source: str, work_dir: str, size_us: int
     An invalid line fails the job with an error naming its seq.
     Result: ``[key,] window_start, window_end, total``.
     """
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     bad = F.raise_error(F.concat(F.lit("invalid line at seq "), F.col("seq").cast("string")))
     if keyed:
         parsed = recs.select("received_at", pair_key(F.col("line")).alias("key"),
@@ -432,8 +428,7 @@ SESSION_STATE = "_first long, _last long, _sum long, _cnt long, _min int, _max i
 
 
 def session_sum_job(spark: SparkSession, source: str, work_dir: str, gap_us: int = 10_000_000,
-                    keyed: bool = False, console: bool = True, max_files: int | None = None,
-                    delay: str = DEDUP_DELAY) -> DataFrame:
+                    keyed: bool = False, console: bool = True, max_files: int | None = None) -> DataFrame:
     """Sum each burst of values closed by more than ``gap_us`` without input (per key if ``keyed``).
 
     Open sessions are kept as a small state table per batch id.  A batch merges
@@ -442,7 +437,7 @@ def session_sum_job(spark: SparkSession, source: str, work_dir: str, gap_us: int
     open.  When the input ends, the open sessions are emitted as final.
     Result: ``[key,] window_start, window_end, total``.
     """
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     by = ["key"] if keyed else []
     state_dir, out_dir = f"{work_dir}/state", f"{work_dir}/out"
     state_schema = ("key string, " if keyed else "") + SESSION_STATE + ", _clock long"
@@ -510,7 +505,7 @@ def _running_sums():
 
 
 def pair_running_sum_job(spark: SparkSession, source: str, work_dir: str, state_buckets: int | None = None,
-                         console: bool = True, max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                         console: bool = True, max_files: int | None = None) -> DataFrame:
     """Running total per key after every valid pair record (invalid lines are skipped).
 
     Totals live in the state store, grouped by a hash bucket of the key.
@@ -518,7 +513,7 @@ def pair_running_sum_job(spark: SparkSession, source: str, work_dir: str, state_
     """
     buckets = state_buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     ship_package(spark)
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     parsed = (recs.select("seq", "received_at", pair_key(F.col("line")).alias("key"),
                           parse_pair_value(F.col("line")).alias("n"))
                   .where(F.col("n").isNotNull())
@@ -546,13 +541,13 @@ def watermarked_event_window_sum(spark: SparkSession, source: str, work_dir: str
 
     The watermark trails the largest ``sent_at`` seen by ``delay``; a row whose
     window has already closed under it no longer counts.  Copies are removed
-    within the same watermark.  Update mode writes new totals per batch; the
+    first, so a late row still reaches its window while that is open.  Update mode writes new totals per batch; the
     newest row per window is its final total.  Invalid lines and rows without
     ``sent_at`` are skipped.  Result: ``key, window_start, window_end, total``.
     """
     feed = read_feed_stream(spark, source, max_files)
     timed = (feed.where(F.col("sent_at").isNotNull()).select("seq", "sent_at", "line")
-                 .withWatermark("sent_at", delay).dropDuplicatesWithinWatermark(["seq"]))
+                 .dropDuplicates(["seq"]).withWatermark("sent_at", delay))
     parsed = (timed.select("sent_at", pair_key(F.col("line")).alias("key"),
                            parse_pair_value(F.col("line")).alias("n")).where(F.col("n").isNotNull()))
     sums = (parsed.groupBy("key", F.window("sent_at", micros(size_us)).alias("_w"))
@@ -572,15 +567,17 @@ def watermarked_event_window_sum(spark: SparkSession, source: str, work_dir: str
 
 def wall_clock_window_job(spark: SparkSession, source: str, work_dir: str, size_us: int = 10_000_000,
                           keyed: bool = True, idle_ms: int = 2000, console: bool = True,
-                          max_files: int | None = None, delay: str = DEDUP_DELAY) -> DataFrame:
+                          max_files: int | None = None) -> DataFrame:
     """Sum valid values per processing-time window and emit each window when the wall clock closes it.
 
     Runs with a one-second processing-time trigger until the input is consumed
-    and every window has been emitted while the stream sat idle.
+    and every window has been emitted while the stream sat idle.  Records that
+    arrive after their window was emitted are emitted as a further part of it;
+    the result adds the parts up.
     Result: ``key, window_start, window_end, total`` (key empty when not keyed).
     """
     from rillet.streaming.wall_clock import run_until_idle, wall_clock_window_sums
-    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files, delay=delay)
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     if keyed:
         values = recs.select("received_at", pair_key(F.col("line")).alias("key"),
                              parse_pair_value(F.col("line")).alias("n")).where(F.col("n").isNotNull())
@@ -597,4 +594,5 @@ def wall_clock_window_job(spark: SparkSession, source: str, work_dir: str, size_
                  .option("checkpointLocation", f"{work_dir}/checkpoint")
                  .trigger(processingTime="1 second").start())
     run_until_idle(query)
-    return read_batches(spark, f"{work_dir}/out", schema).drop("batch_id")
+    emitted = read_batches(spark, f"{work_dir}/out", schema)
+    return emitted.groupBy("key", "window_start", "window_end").agg(F.sum("total").alias("total"))

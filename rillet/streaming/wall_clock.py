@@ -55,11 +55,10 @@ def wall_clock_window_sums(values: DataFrame, size_us: int, idle_ms: int = 2000,
         _close_on_clock(idle_ms), OUTPUT, "total long", "append", GroupStateTimeout.ProcessingTimeTimeout)
 
 
-def run_until_idle(query: StreamingQuery, quiet_s: float = 3.0, deadline_s: float = 300.0) -> None:
+def run_until_idle(query: StreamingQuery, quiet_s: float = 3.0) -> None:
     """Let a processing-time query run until it has had no input and no open state for ``quiet_s``."""
-    started = time.time()
     calm_since = None
-    while time.time() - started < deadline_s:
+    while True:
         if query.exception() is not None:
             raise RuntimeError(f"streaming job failed: {query.exception()}")
         p = query.lastProgress
@@ -74,6 +73,3 @@ def run_until_idle(query: StreamingQuery, quiet_s: float = 3.0, deadline_s: floa
             else:
                 calm_since = None
         time.sleep(0.5)
-    query.stop()
-    names = [op.get("operatorName") for op in (query.lastProgress or {}).get("stateOperators", [])]
-    raise TimeoutError(f"stream did not become idle before the deadline; state operators {names}")
