@@ -52,23 +52,22 @@ def anchor_stretches(data: np.ndarray, length: int = LENGTH, anchor: int = ANCHO
 
 
 def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows ``anchor, stretch, count, places``; equal stretches of a batch share one row."""
-    for batch in batches:
-        anchors, hashes, counts, places = [], [], [], []
-        waiting = 0
-
-        def rows() -> pa.RecordBatch:
-            anchor, stretch, count = (np.concatenate(p) for p in (anchors, hashes, counts))
-            place = np.concatenate(places).astype(PLACE)  # concatenate() falls back to native byte order
-            order = np.lexsort((place["start"], place["crc"], place["id"], stretch, anchor))
-            anchor, stretch = anchor[order], stretch[order]
-            new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (stretch[1:] != stretch[:-1]))[:len(order)])
-            borders = (np.append(new, len(order)) * PLACE.itemsize).astype(np.int32)
-            held = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(borders), pa.py_buffer(place[order].tobytes())])
-            return pa.RecordBatch.from_arrays(
-                [pa.array(anchor[new].view(np.int64)), pa.array(stretch[new].view(np.int64)), pa.array(count[order][new]), held],
-                names=["anchor", "stretch", "count", "places"])
+    """Rows ``anchor, stretch, count, places``; equal stretches share a row, up to 250,000 at a time."""
+    anchors, hashes, counts, places, waiting = [], [], [], [], 0
+
+    def rows() -> pa.RecordBatch:
+        anchor, stretch, count = (np.concatenate(p) for p in (anchors, hashes, counts))
+        place = np.concatenate(places).astype(PLACE)  # concatenate() falls back to native byte order
+        order = np.lexsort((place["start"], place["crc"], place["id"], stretch, anchor))
+        anchor, stretch = anchor[order], stretch[order]
+        new = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (stretch[1:] != stretch[:-1]))[:len(order)])
+        borders = (np.append(new, len(order)) * PLACE.itemsize).astype(np.int32)
+        held = pa.Array.from_buffers(pa.binary(), len(new), [None, pa.py_buffer(borders), pa.py_buffer(place[order].tobytes())])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(anchor[new].view(np.int64)), pa.array(stretch[new].view(np.int64)), pa.array(count[order][new]), held],
+            names=["anchor", "stretch", "count", "places"])
 
+    for batch in batches:
         for number, crc, text in zip(batch["id"].to_pylist(), batch["crc"].to_pylist(), batch["text"]):
             data = np.frombuffer(text.as_py().encode("utf-8", "surrogatepass"), np.uint8)
             first, last, position = anchor_stretches(data)
@@ -84,8 +83,8 @@ def file_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             if waiting > 250_000:
                 yield rows()
                 anchors, hashes, counts, places, waiting = [], [], [], [], 0
-        if waiting:
-            yield rows()
+    if waiting:
+        yield rows()
 
 
 def _place_columns(place: np.ndarray) -> list[pa.Array]:

@@ -8,9 +8,19 @@ from pyspark.sql import functions as F
 from rillet.session import scratch_path, ship_package
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One stored table; Python functions of this package become usable on it."""
+#: Rows handed to a Python function at once. Texts are long; Spark's default of 10,000 would take hundreds of MB per task.
+ROWS_AT_ONCE = "1000"
+
+
+def prepare(spark: SparkSession) -> None:
+    """Make this package's Python functions usable on the executors, in small batches of rows."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One stored table, with the session prepared for this package."""
+    prepare(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
