@@ -24,7 +24,7 @@ from rillet.llm.tables import stored
 
 LENGTH = 100
 ANCHOR = 32
-GROUP_BYTES = 2_000_000
+GROUP_BYTES = 1_000_000
 
 #: Where a stretch starts; as bytes, places sort by document and position.
 PLACE = np.dtype([("id", ">u8"), ("crc", ">u4"), ("start", ">u4")])
@@ -185,14 +185,28 @@ def repeated_spans(docs: DataFrame, group_bytes: int = GROUP_BYTES) -> tuple[Dat
     return keyed, spans
 
 
-def remove_repeats(docs: DataFrame, **options) -> DataFrame:
-    """Per row of ``docs``: ``doc`` (its columns), ``n_bytes``, ``spans`` (removed byte runs) and ``kept`` (the other bytes)."""
+def whole_characters(data: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span widened to whole UTF-8 characters."""
+    while start and data[start] & 0xC0 == 0x80:
+        start -= 1
+    while end < len(data) and data[end] & 0xC0 == 0x80:
+        end += 1
+    return start, end
+
+
+def remove_repeats(docs: DataFrame, characters: bool = False, **options) -> DataFrame:
+    """Per row of ``docs``: ``doc`` (its columns), ``n_bytes``, ``spans`` (removed byte runs) and ``kept`` (the other bytes).
+
+    With ``characters``, a character that is cut in part goes as a whole, so that ``kept`` is text.
+    """
     keyed, spans = repeated_spans(docs, **options)
 
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
         sizes, runs, kept = [], [], []
         for text, found in zip(texts.to_pylist(), spans.to_pylist()):
             data, run = (text or "").encode("utf-8", "surrogatepass"), merged(found)
+            if characters:
+                run = merged([dict(zip(("start", "end"), whole_characters(data, *span))) for span in run])
             borders = [0, *(b for pair in run for b in pair), len(data)]
             sizes.append(len(data))
             runs.append([{"start": s, "end": e} for s, e in run])
@@ -210,9 +224,6 @@ def without_repeats(docs: DataFrame, **options) -> DataFrame:
 
     Documents of which nothing is left are dropped; a null text stays null.
     """
-    def decode(kept: pa.Array) -> pa.Array:
-        return pa.array([None if k is None else k.decode("utf-8", "ignore") for k in kept.to_pylist()], pa.string())
-
-    cut = remove_repeats(docs, **options).where("n_bytes = 0 or length(kept) > 0")
-    changed = F.when(F.size("spans") > 0, F.arrow_udf(decode, "string").asNondeterministic()("kept")).otherwise(F.col("doc.text"))
-    return cut.select(F.col("doc").withField("text", changed).alias("doc")).select("doc.*")
+    cut = remove_repeats(docs, characters=True, **options).where("n_bytes = 0 or length(kept) > 0")
+    text = F.when(F.size("spans") > 0, F.col("kept").cast("string")).otherwise(F.col("doc.text"))
+    return cut.select(F.col("doc").withField("text", text).alias("doc")).select("doc.*")
