@@ -1,12 +1,13 @@
 """Command-line entry points for the streaming jobs.
 
 Each job reads a folder (or file) of feed Parquet as a stream with the declared
-schema, keeps its checkpoint and outputs under ``--work``, prints its results,
-and stops once the available input is processed.  Sizes, gaps, topics and
-brokers are parameters.
+schema, keeps its checkpoint and outputs under ``--work`` and prints its
+results.  It stops once the available input is processed, or with ``--follow``
+looks for new files at that interval until it is stopped.  Sizes, gaps, topics
+and brokers are parameters.
 
     python -m rillet.cli word-count --source DIR --work DIR
-    python -m rillet.cli count-window --source DIR --work DIR --size 5 --emit sum
+    python -m rillet.cli count-window --source DIR --work DIR --size 5 --emit sum --follow "10 seconds"
 """
 
 from __future__ import annotations
@@ -16,63 +17,63 @@ import argparse
 from rillet.session import build_session
 from rillet.streaming import jobs
 
+#: Jobs whose options are the arguments of one function.
+JOBS = {
+    "word-count": (jobs.word_count_job, "running count of every word occurrence"),
+    "word-updates": (jobs.word_count_update_stream, "new word totals per micro-batch"),
+    "word-totals": (jobs.word_totals_merge, "keep a table of word totals up to date"),
+    "trending-words": (jobs.trending_words_job, "words whose use rose most, per window"),
+    "upper-case": (jobs.upper_case_job, "upper-case every line"),
+    "checked-echo": (jobs.checked_echo_job, "echo integer lines, failing on a bad one"),
+    "text-sink": (jobs.text_file_sink, "write every line to text files"),
+    "relay": (jobs.kafka_relay_job, "relay lines to a topic and the console"),
+    "fan-out": (jobs.fan_out_delivery, "deliver every line to all enabled targets"),
+    "ingest": (jobs.ingest_job, "write the distinct records as a clean table"),
+    "count-window": (jobs.count_window_job, "count windows over integer lines"),
+    "window-sum": (jobs.window_sum_job, "tumbling or sliding sums over receive time"),
+    "session-sum": (jobs.session_sum_job, "session sums over receive time"),
+    "running-sum": (jobs.pair_running_sum_job, "running total of every key"),
+}
+
 
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rillet", description=__doc__.splitlines()[0])
     p.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
     sub = p.add_subparsers(dest="job", required=True)
-
-    def job(name: str, help_text: str) -> argparse.ArgumentParser:
-        j = sub.add_parser(name, help=help_text)
+    options = {}
+    for name, (_, help_text) in JOBS.items():
+        j = options[name] = sub.add_parser(name, help=help_text)
         j.add_argument("--source", required=True, help="folder or .parquet file of feed rows")
-        j.add_argument("--work", required=True, help="folder for checkpoint, state and outputs")
+        j.add_argument("--work", dest="work_dir", required=True, help="folder for checkpoint, state and outputs")
         j.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
-        return j
-
-    job("word-count", "running count of every word occurrence")
-    job("word-updates", "new word totals per micro-batch")
-    job("upper-case", "upper-case every line")
-    job("checked-echo", "echo integer lines, failing on a bad one")
-    t = job("text-sink", "write every line to text files")
-    t.add_argument("--out", required=True)
-    r = job("relay", "relay lines to a topic and the console")
-    r.add_argument("--topic", required=True)
-    r.add_argument("--brokers", default=None)
-    c = job("count-window", "count windows over integer lines")
-    c.add_argument("--size", type=int, default=5)
-    c.add_argument("--emit", choices=sorted(jobs.COUNT_EMITS), default="sum")
-    w = job("window-sum", "tumbling or sliding sums over receive time")
-    w.add_argument("--size-us", type=int, default=10_000_000)
-    w.add_argument("--slide-us", type=int, default=None)
-    w.add_argument("--keyed", action="store_true")
-    s = job("session-sum", "session sums over receive time")
-    s.add_argument("--gap-us", type=int, default=10_000_000)
-    s.add_argument("--keyed", action="store_true")
+        j.add_argument("--follow", default=None, help='keep running and look for new files this often, say "10 seconds"')
+    for name in ("word-count", "count-window", "session-sum", "running-sum"):
+        options[name].add_argument("--delay-us", type=int, default=None,
+                                   help="how long a running job waits for records that arrive out of order")
+    options["word-totals"].add_argument("--table", dest="table_dir", required=True)
+    options["trending-words"].add_argument("--length-us", type=int, default=600_000_000)
+    options["trending-words"].add_argument("--k", type=int, default=20)
+    options["text-sink"].add_argument("--out", dest="out_dir", required=True)
+    options["relay"].add_argument("--topic", required=True)
+    options["relay"].add_argument("--brokers", default=None)
+    options["fan-out"].add_argument("--targets", required=True, help="Parquet table of targets")
+    options["count-window"].add_argument("--size", type=int, default=5)
+    options["count-window"].add_argument("--emit", choices=sorted(jobs.COUNT_EMITS), default="sum")
+    options["window-sum"].add_argument("--size-us", type=int, default=10_000_000)
+    options["window-sum"].add_argument("--slide-us", type=int, default=None)
+    options["window-sum"].add_argument("--keyed", action="store_true")
+    options["session-sum"].add_argument("--gap-us", type=int, default=10_000_000)
+    options["session-sum"].add_argument("--keyed", action="store_true")
     return p
 
 
 def main(argv: list[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
-    spark = build_session(args.master)
-    common = dict(max_files=args.max_files)
-    if args.job == "word-count":
-        jobs.word_count_job(spark, args.source, args.work, **common)
-    elif args.job == "word-updates":
-        jobs.word_count_update_stream(spark, args.source, args.work, **common)
-    elif args.job == "upper-case":
-        jobs.upper_case_job(spark, args.source, args.work, **common)
-    elif args.job == "checked-echo":
-        jobs.checked_echo_job(spark, args.source, args.work, **common)
-    elif args.job == "text-sink":
-        jobs.text_file_sink(spark, args.source, args.out, args.work, **common)
-    elif args.job == "relay":
-        jobs.kafka_relay_job(spark, args.source, args.work, args.topic, args.brokers, **common)
-    elif args.job == "count-window":
-        jobs.count_window_job(spark, args.source, args.work, args.size, args.emit, **common)
-    elif args.job == "window-sum":
-        jobs.window_sum_job(spark, args.source, args.work, args.size_us, args.slide_us, keyed=args.keyed, **common)
-    elif args.job == "session-sum":
-        jobs.session_sum_job(spark, args.source, args.work, args.gap_us, keyed=args.keyed, **common)
+    args = vars(_parser().parse_args(argv))
+    spark = build_session(args.pop("master"))
+    job, _ = JOBS[args.pop("job")]
+    if "targets" in args:
+        args["targets"] = spark.read.parquet(args["targets"])
+    job(spark, **args)
 
 
 if __name__ == "__main__":

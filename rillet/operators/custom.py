@@ -59,12 +59,12 @@ def flat_map_python(df: DataFrame, fn: Callable[[str], list], col: str = "line",
 
 def window_reduce(df: DataFrame, ts_col: str, size_us: int, fn: Callable[[Column, Column], Column],
                   by: Sequence[str] = (), value_col: str = "n", out: str = "result",
-                  slide_us: int | None = None, fanout: int = 32) -> DataFrame:
+                  slide_us: int | None = None, chunk: int = 4096) -> DataFrame:
     """Combine each ``(key, time window)``'s values with an associative, commutative ``fn``.
 
-    Two levels keep every list bounded: values are first folded per
-    ``(key, window, salt)`` with ``salt = hash(seq) % fanout``, then the at most
-    ``fanout`` partial results per window are folded again.
+    Values are folded per ``chunk`` consecutive record numbers, those results
+    per ``chunk`` of them, and so on, so no list outgrows ``chunk`` until a
+    window spans more than ``chunk`` cubed records (69 billion).
     """
     by = list(by)
     if slide_us is None or slide_us == size_us:
@@ -75,10 +75,11 @@ def window_reduce(df: DataFrame, ts_col: str, size_us: int, fn: Callable[[Column
     def fold(arr: Column) -> Column:
         return F.aggregate(F.slice(arr, 2, F.greatest(F.size(arr) - 1, F.lit(0))), F.get(arr, 0), fn)
 
-    salted = df.withColumn("_salt", F.pmod(F.xxhash64("seq"), F.lit(int(fanout))))
-    partial = (salted.groupBy(*by, w.alias("_w"), "_salt")
-                     .agg(fold(F.collect_list(F.col(value_col))).alias("_part")))
-    final = partial.groupBy(*by, "_w").agg(fold(F.collect_list("_part")).alias(out))
+    parts = df.select(*by, w.alias("_w"), F.col("seq").alias("_at"), F.col(value_col).alias("_part"))
+    for _ in range(2):
+        parts = (parts.withColumn("_at", F.floor(F.col("_at") / int(chunk))).groupBy(*by, "_w", "_at")
+                      .agg(fold(F.collect_list("_part")).alias("_part")))
+    final = parts.groupBy(*by, "_w").agg(fold(F.collect_list("_part")).alias(out))
     return final.select(*by, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"), out)
 
 

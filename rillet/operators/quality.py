@@ -57,3 +57,25 @@ def late_rows(records: DataFrame, delay_us: int, order=("received_at", "seq"), e
     return (joined.withColumn("lateness_us", m - F.col("_ev"))
                   .where(F.col("lateness_us") > F.lit(int(delay_us)))
                   .select("seq", F.col(event_col).alias("sent_at"), "received_at", "lateness_us"))
+
+
+def sender_health(feed: DataFrame, error: Column, cut_from: DataFrame | None = None) -> DataFrame:
+    """How each sender of a feed behaves: volume, redelivered copies, invalid lines and longest silence.
+
+    ``error`` is null for a valid line.  Silences are measured per sender within
+    ranges of arrival time, then across the ranges, so that a sender with most
+    of the rows is spread over many tasks.
+    Output: ``sender, records, copies, invalid, longest_silence_us`` (null for a single record).
+    """
+    lines = feed.select("seq", "sender", "received_at", error.isNotNull().cast("long").alias("_bad"))
+    # Copies are equal in every column, so any of them stands for the record.
+    distinct = lines.groupBy("seq", "sender", "received_at", "_bad").agg((F.count(F.lit(1)) - 1).alias("_copies"))
+    ranged = range_buckets(distinct, "received_at", cut_from=cut_from).withColumn("_at", F.unix_micros("received_at"))
+    before = F.lag("_at").over(Window.partitionBy(BUCKET, "sender").orderBy("_at"))
+    per_range = (ranged.withColumn("_silence", F.col("_at") - before).groupBy("sender", BUCKET)
+                       .agg(F.count(F.lit(1)).alias("_n"), F.sum("_copies").alias("_copies"), F.sum("_bad").alias("_bad"),
+                            F.max("_silence").alias("_silence"), F.min("_at").alias("_first"), F.max("_at").alias("_last")))
+    last_range = F.lag("_last").over(Window.partitionBy("sender").orderBy(BUCKET))
+    return (per_range.withColumn("_between", F.col("_first") - last_range).groupBy("sender")
+                     .agg(F.sum("_n").alias("records"), F.sum("_copies").alias("copies"), F.sum("_bad").alias("invalid"),
+                          F.greatest(F.max("_silence"), F.max("_between")).alias("longest_silence_us")))

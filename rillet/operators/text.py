@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.functions.parsing import upper_line, words
@@ -41,3 +41,21 @@ def windowed_word_count(lines: DataFrame, ts_col: str, size_us: int, slide_us: i
     occurrences = lines.select(ts_col, F.explode(words(F.col(line_col))).alias("word"))
     return window_aggregate(occurrences, ts_col, size_us, slide_us, by=["word"],
                             aggs=[F.count(F.lit(1)).alias("count")])
+
+
+def rising_words(counts: DataFrame, length_us: int, k: int) -> DataFrame:
+    """The ``k`` words of each window whose count rose most against the window before.
+
+    ``counts`` has one row ``window_start, word, count`` per window and word.
+    Each count is also handed to the next window as its ``previous``, which
+    saves a join.  Equal rises rank by word.
+    Output: ``window_start, rank, word, count, previous``.
+    """
+    own = F.struct("window_start", F.col("count"), F.lit(0).cast("long").alias("previous"))
+    following = F.struct(F.timestamp_micros(F.unix_micros("window_start") + int(length_us)).alias("window_start"),
+                         F.lit(0).cast("long").alias("count"), F.col("count").alias("previous"))
+    paired = (counts.select("word", F.explode(F.array(own, following)).alias("_w")).groupBy("_w.window_start", "word")
+                    .agg(F.sum("_w.count").alias("count"), F.sum("_w.previous").alias("previous")))
+    by_rise = Window.partitionBy("window_start").orderBy(F.desc(F.col("count") - F.col("previous")), "word")
+    return (paired.where(F.col("count") > F.col("previous")).withColumn("rank", F.row_number().over(by_rise))
+                  .where(F.col("rank") <= int(k)).select("window_start", "rank", "word", "count", "previous"))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.functions.parsing import int_error, pair_error
-from rillet.operators.quality import duplicate_deliveries, split_by_rule
-from rillet.plans.inputs import parsed_numbers, parsed_pairs
+from rillet.operators.quality import duplicate_deliveries, sender_health, split_by_rule
+from rillet.plans.inputs import arrival_times, parsed_numbers, parsed_pairs
 from rillet.session import scratch_path
-from rillet.sources.feeds import FEEDS, read_feed, records
+from rillet.sources.feeds import FEED_SCHEMA, FEEDS, read_feed, records
 
 DUPLICATE_DELIVERY_REPORT_SQL = """
 SELECT feed, seq::BIGINT AS seq, count(*)::BIGINT AS copies FROM (
@@ -37,20 +37,43 @@ WHERE NOT (contains(regexp_replace(line, ',+$', ''), ',')
            AND TRY_CAST(string_split(line, ',')[2] AS INTEGER) IS NOT NULL)"""
 
 
+SENDER_HEALTH_REPORT_SQL = """
+WITH rows AS (SELECT 'text_feed' AS feed, seq, sender, received_at, false AS bad FROM text_feed
+  UNION ALL SELECT 'number_feed', seq, sender, received_at,
+    NOT (regexp_full_match(line, '[+-]?[0-9]+') AND TRY_CAST(line AS INTEGER) IS NOT NULL) FROM number_feed
+  UNION ALL SELECT 'pair_feed', seq, sender, received_at,
+    NOT (contains(regexp_replace(line, ',+$', ''), ',') AND regexp_full_match(string_split(line, ',')[2], '[+-]?[0-9]+')
+         AND TRY_CAST(string_split(line, ',')[2] AS INTEGER) IS NOT NULL) FROM pair_feed),
+recs AS (SELECT feed, seq, any_value(sender) AS sender, any_value(epoch_us(received_at)) AS arrival, any_value(bad) AS bad,
+                count(*) - 1 AS copies FROM rows GROUP BY feed, seq),
+gaps AS (SELECT *, arrival - lag(arrival) OVER (PARTITION BY feed, sender ORDER BY arrival) AS gap FROM recs)
+SELECT feed, sender, count(*)::BIGINT AS records, sum(copies)::BIGINT AS copies,
+       count(*) FILTER (WHERE bad)::BIGINT AS invalid, max(gap)::BIGINT AS longest_silence_us
+FROM gaps GROUP BY feed, sender"""
+
+
 def duplicate_delivery_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """``feed, seq, copies`` for every seq stored more than once in its feed."""
     return duplicate_deliveries({name: read_feed(spark, data_dir, name) for name in FEEDS})
 
 
-def ingest_line_feed(spark: SparkSession, data_dir: str, feed: str = "pair_feed") -> DataFrame:
-    """One row per distinct seq of a feed, read with the declared schema, all five columns unchanged."""
-    return records(read_feed(spark, data_dir, feed))
+def sender_health_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``feed, sender, records, copies, invalid, longest_silence_us`` for every connection of every feed."""
+    rules = {"text_feed": F.lit(None).cast("string"), "number_feed": int_error(F.col("line")),
+             "pair_feed": pair_error(F.col("line"))}
+    parts = [sender_health(read_feed(spark, data_dir, name), rule, arrival_times(spark, data_dir, name))
+             .select(F.lit(name).alias("feed"), "*") for name, rule in rules.items()]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-def write_clean_feed(spark: SparkSession, data_dir: str, out_path: str, feed: str = "pair_feed") -> str:
-    """Write the distinct records of a feed as a Parquet table; returns its path."""
-    ingest_line_feed(spark, data_dir, feed).write.mode("overwrite").parquet(out_path)
-    return out_path
+def ingest_line_feed(spark: SparkSession, data_dir: str, feed: str = "pair_feed", out_path: str | None = None) -> DataFrame:
+    """Write one row per distinct seq of a feed as a clean table, all five columns unchanged, and return the table.
+
+    The table goes to ``out_path``, or to a fresh folder under the session's checkpoint root.
+    """
+    out_path = out_path or scratch_path(spark, "clean-feed")
+    records(read_feed(spark, data_dir, feed)).write.parquet(out_path)
+    return spark.read.schema(FEED_SCHEMA).parquet(out_path)
 
 
 def quarantine_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -65,8 +88,11 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``feed, seq, line, reason`` for every record that fails its feed's rule."""
-    return quarantine_split(spark, data_dir)[2]
+    """``feed, seq, line, reason`` for every record that fails its feed's rule, written to a table of their own."""
+    rejected = quarantine_split(spark, data_dir)[2]
+    path = scratch_path(spark, "rejected-lines")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:

@@ -7,13 +7,14 @@ returns the job's result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rillet.session import scratch_path
-from rillet.sources.feeds import FEED_DDL, FEED_SCHEMA, read_table, table_path
+from rillet.sources.feeds import read_table, table_path
 from rillet.streaming import jobs
-from rillet.streaming.runner import read_batches, run_available, write_batch
 
 SECOND_US = 1_000_000
 
@@ -119,6 +120,22 @@ def session_keyed_reduce_job(spark: SparkSession, data_dir: str, gap_us: int = 1
                                 keyed=True)
 
 
+def above_first(values: Column) -> Column:
+    """The values greater than the first one, in order: a sample function of a whole window."""
+    return F.filter(values, lambda v: v > F.get(values, 0))
+
+
+def count_window_apply_job(spark: SparkSession, data_dir: str, fn: Callable[[Column], Column] = above_first,
+                           size: int = 5) -> DataFrame:
+    """``window_id, pos, n``: what ``fn`` returns for each full count window of the clean number feed."""
+    return jobs.count_window_apply_job(spark, _src(data_dir, "clean_number_feed"), scratch_path(spark, "cw-apply"), fn, size)
+
+
+def trending_words_job(spark: SparkSession, data_dir: str, length_us: int = 600 * SECOND_US, k: int = 20) -> DataFrame:
+    """``window_start, rank, word, count, previous``: the words whose use rose most in each ten minutes."""
+    return jobs.trending_words_job(spark, _src(data_dir, "text_feed"), scratch_path(spark, "trending"), length_us, k)
+
+
 def pair_running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """``seq, key, n, running_total`` computed as a stream over the pair feed."""
     return jobs.pair_running_sum_job(spark, _src(data_dir, "pair_feed"), scratch_path(spark, "running-sum"))
@@ -126,11 +143,7 @@ def pair_running_sum_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_line_feed_stream(spark: SparkSession, data_dir: str, feed: str = "pair_feed") -> DataFrame:
     """The distinct records of a feed written as a table by a stream, read back."""
-    work = scratch_path(spark, "ingest")
-    recs = jobs._records(spark, _src(data_dir, feed), *FEED_SCHEMA.fieldNames(), max_files=None)
-    q = jobs._start(recs, lambda b, i: write_batch(b, f"{work}/table", i), work)
-    run_available(q)
-    return read_batches(spark, f"{work}/table", FEED_DDL).drop("batch_id")
+    return jobs.ingest_job(spark, _src(data_dir, feed), scratch_path(spark, "ingest"))
 
 
 # Plain SQL (DuckDB dialect) restating the results of the replayed jobs.
@@ -145,6 +158,25 @@ SELECT seq::BIGINT AS seq, pos::INTEGER AS pos, word,
        row_number() OVER (PARTITION BY word ORDER BY received_at, seq, pos)::BIGINT AS count
 FROM occ"""
 
+TRENDING_WORDS_JOB_SQL = "WITH " + _TEXT_RECS + """,
+occ AS (SELECT time_bucket(INTERVAL '10 minutes', received_at, TIMESTAMPTZ '1970-01-01 00:00:00+00') AS w,
+               unnest(CASE WHEN line = '' THEN [''] WHEN rtrim(line, ' ') = '' THEN []::VARCHAR[]
+                           ELSE string_split(rtrim(line, ' '), ' ') END) AS word FROM recs),
+c AS (SELECT w, word, count(*) AS n FROM occ GROUP BY w, word),
+r AS (SELECT c.w, c.word, c.n, coalesce(p.n, 0) AS previous
+      FROM c LEFT JOIN c p ON p.word = c.word AND p.w = c.w - INTERVAL '10 minutes')
+SELECT w AS window_start, (row_number() OVER (PARTITION BY w ORDER BY n - previous DESC, word))::INTEGER AS rank,
+       word, n::BIGINT AS count, previous::BIGINT AS previous
+FROM r WHERE n > previous QUALIFY rank <= 20"""
+
+COUNT_WINDOW_APPLY_JOB_SQL = """
+WITH recs AS (SELECT * FROM clean_number_feed QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+p AS (SELECT line::INTEGER AS n, row_number() OVER (ORDER BY received_at, seq) - 1 AS i, count(*) OVER () AS total FROM recs),
+w AS (SELECT i // 5 AS window_id, i, n, first_value(n) OVER (PARTITION BY i // 5 ORDER BY i) AS first_n
+      FROM p WHERE i < total - total % 5)
+SELECT window_id::BIGINT AS window_id, (row_number() OVER (PARTITION BY window_id ORDER BY i) - 1)::INTEGER AS pos, n
+FROM w WHERE n > first_n"""
+
 KAFKA_RELAY_JOB_SQL = "WITH " + _TEXT_RECS + """
 SELECT seq::BIGINT AS seq, 'lines-relay' AS topic, NULL::BLOB AS key, encode(line) AS value FROM recs"""
 

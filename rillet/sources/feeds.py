@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 FEED_SCHEMA = T.StructType([
@@ -20,6 +21,8 @@ FEED_SCHEMA = T.StructType([
     T.StructField("line", T.StringType()),
 ])
 
+NEVER_NULL = ("seq", "received_at", "sender", "line")
+
 FEED_DDL = "seq long, received_at timestamp, sent_at timestamp, sender string, line string"
 
 FEEDS = ("text_feed", "number_feed", "pair_feed")
@@ -53,15 +56,21 @@ def read_feed_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     """Read a feed as a stream with the declared schema.
 
     ``path`` is a folder that receives Parquet files, or one ``.parquet`` file
-    (streamed from its folder, filtered to that file name).
+    (streamed from its folder, filtered to that file name).  Parquet fills a
+    missing column with nulls, so a null in a column that is never null fails
+    the stream: the file is not a feed.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     if path.endswith(".parquet"):
         folder, name = os.path.split(path.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(folder)
-    return reader.parquet(path)
+        feed = reader.option("pathGlobFilter", name).parquet(folder)
+    else:
+        feed = reader.parquet(path)
+    return feed.withColumns({
+        name: F.coalesce(F.col(name), F.raise_error(F.lit(f"a file without feed column {name}")).cast(FEED_SCHEMA[name].dataType))
+        for name in NEVER_NULL})
 
 
 def records(feed: DataFrame, *columns: str) -> DataFrame:

@@ -1,61 +1,55 @@
 """Streaming jobs: read a feed as a stream, process it, print and keep results.
 
 Every job reads its source once with the declared schema, removes redelivered
-copies by the record numbers kept in the state store, and ends
-in ``foreachBatch``: results are written per batch (idempotent on retry), then
-printed.  With ``availableNow`` the job processes what is there and stops, so
-the same code serves a live deployment and a bounded replay.
+copies by the record numbers kept in the state store, and ends in
+``foreachBatch``: results are written per batch (idempotent on retry), then
+printed by the tasks that hold them.  By default a job processes what is there
+and stops; with ``follow`` it keeps looking for new files until it is stopped.
 
 Jobs that need state across batches keep it where it scales best:
 
-* word totals and per-key running values: ``applyInPandasWithState`` keyed by a
-  hash bucket of the word, so one Python call serves many words at once;
 * tumbling and sliding sums: Spark's windowed aggregation in update mode, so the
   newest row per window is the final value;
-* count windows and sessions: a small state table (the unfinished tail of the
-  last window, the open sessions) versioned by batch id; each batch is numbered
-  or merged with that tail in parallel on the JVM.
+* count windows, sessions and running totals depend on arrival order and go
+  through ``streaming.ordered``, which keeps the unfinished window, the open
+  sessions or the totals between its steps.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql import types as T
 
 from rillet.functions.parsing import (int_error, pair_error, pair_key, parse_int, parse_pair_value,
                                       render_pair, upper_line, words)
 from rillet.operators import count_windows as cw
+from rillet.operators.custom import flat_map_column, flat_map_python
 from rillet.operators.ordering import ordered_prefix
+from rillet.operators.text import rising_words, split_words
 from rillet.operators.time_windows import merge_sessions, micros, session_rows, slot_summaries
-from rillet.session import ship_package
-from rillet.sources.feeds import read_feed_stream, records
-from rillet.streaming.runner import (fail_on_invalid, latest_before, latest_per_key, print_rows,
-                                     read_batches, run_available, write_batch, written_batches)
+from rillet.sources.feeds import FEED_DDL, FEED_SCHEMA, read_feed_stream, records
+from rillet.streaming.ordered import OrderedWork, emitted_rows, kept_rows, run_in_order
+from rillet.streaming.runner import (batch_folder, fail_on_invalid, latest_before, latest_per_key, print_rows,
+                                     read_batches, run_available, start_stream, write_batch, written_batches)
 
 
 def _records(spark: SparkSession, source: str, *cols: str, max_files: int | None) -> DataFrame:
     return records(read_feed_stream(spark, source, max_files), *cols)
 
 
-def _start(df: DataFrame, each: Callable[[DataFrame, int], None], work_dir: str, mode: str = "append"):
-    return (df.writeStream.outputMode(mode).foreachBatch(each)
-              .option("checkpointLocation", f"{work_dir}/checkpoint")
-              .trigger(availableNow=True).start())
-
-
 def _echo(spark: SparkSession, base: str, batch_id: int, schema: str, render, console: bool) -> None:
     if console:
-        print_rows(spark.read.schema(schema).parquet(f"{base}/batch_id={batch_id}"), render)
+        rows = spark.read.schema(schema).parquet(batch_folder(base, batch_id))
+        print_rows(render(rows) if render else rows)
 
 
 # ---------------------------------------------------------------- stateless relays
 
 def upper_case_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Upper-case every received line and print it.  Result: ``seq, line``."""
     recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     out = recs.select("seq", upper_line(F.col("line")).alias("line"))
@@ -65,12 +59,12 @@ def upper_case_job(spark: SparkSession, source: str, work_dir: str, console: boo
         write_batch(batch, f"{work_dir}/out", batch_id)
         _echo(spark, f"{work_dir}/out", batch_id, schema, lambda d: d.select("line"), console)
 
-    run_available(_start(out, each, work_dir))
+    run_available(start_stream(out, each, work_dir, follow=follow))
     return read_batches(spark, f"{work_dir}/out", schema).drop("batch_id")
 
 
 def checked_echo_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                     max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Echo integer lines while checking each parses; any bad line fails the job.
 
     The parsed values are not used, yet every line is checked before its batch
@@ -84,12 +78,12 @@ def checked_echo_job(spark: SparkSession, source: str, work_dir: str, console: b
         write_batch(batch.select("seq", "line"), f"{work_dir}/out", batch_id)
         _echo(spark, f"{work_dir}/out", batch_id, schema, lambda d: d.select("line"), console)
 
-    run_available(_start(recs, each, work_dir))
+    run_available(start_stream(recs, each, work_dir, follow=follow))
     return read_batches(spark, f"{work_dir}/out", schema).drop("batch_id")
 
 
 def text_file_sink(spark: SparkSession, source: str, out_dir: str, work_dir: str,
-                   max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Write every received line to text files under ``out_dir`` (one folder per batch).
 
     Lines are written byte for byte and separated by line feeds only; the
@@ -100,10 +94,19 @@ def text_file_sink(spark: SparkSession, source: str, out_dir: str, work_dir: str
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch.select("line"), out_dir, batch_id, fmt="text", lineSep="\n")
 
-    run_available(_start(recs, each, work_dir))
+    run_available(start_stream(recs, each, work_dir, follow=follow))
     return read_text_lines(spark, out_dir)
 
 
+def ingest_job(spark: SparkSession, source: str, work_dir: str, max_files: int | None = None,
+               follow: str | None = None) -> DataFrame:
+    """Write the distinct records of a feed as a clean table under ``work_dir/table``; returns the table."""
+    recs = _records(spark, source, *FEED_SCHEMA.fieldNames(), max_files=max_files)
+    run_available(start_stream(recs, lambda batch, batch_id: write_batch(batch, f"{work_dir}/table", batch_id), work_dir,
+                               follow=follow))
+    return read_batches(spark, f"{work_dir}/table", FEED_DDL).drop("batch_id")
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of a text folder, split at line feeds only (carriage returns kept)."""
     if not written_batches(spark, folder):
@@ -130,7 +133,7 @@ MESSAGE_SCHEMA = "seq long, topic string, key binary, value binary"
 
 def kafka_relay_job(spark: SparkSession, source: str, work_dir: str, topic: str,
                     brokers: str | None = None, console: bool = True,
-                    max_files: int | None = None) -> DataFrame:
+                    max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Relay every line unchanged to one topic and to the console, reading the source once.
 
     Messages have no key and the line's UTF-8 bytes as value.  Each batch's
@@ -151,13 +154,13 @@ def kafka_relay_job(spark: SparkSession, source: str, work_dir: str, topic: str,
         finally:
             batch.unpersist()
 
-    run_available(_start(recs, each, work_dir))
+    run_available(start_stream(recs, each, work_dir, follow=follow))
     return read_batches(spark, f"{work_dir}/published", MESSAGE_SCHEMA).drop("batch_id")
 
 
 def fan_out_delivery(spark: SparkSession, source: str, targets: DataFrame, work_dir: str,
                      path_root: str | None = None, console: bool = True, connect: bool = True,
-                     max_files: int | None = None) -> DataFrame:
+                     max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Deliver every line to every enabled target, reading the source once per batch.
 
     ``targets`` is the small settings table (``target_id, kind, topic, brokers,
@@ -193,7 +196,7 @@ def fan_out_delivery(spark: SparkSession, source: str, targets: DataFrame, work_
         finally:
             batch.unpersist()
 
-    run_available(_start(recs, each, work_dir))
+    run_available(start_stream(recs, each, work_dir, follow=follow))
     parts = [read_batches(spark, f"{work_dir}/delivered/target_id={int(t['target_id'])}",
                           "target_id long, seq long, line string").drop("batch_id") for t in enabled]
     result = parts[0] if parts else spark.createDataFrame([], "target_id long, seq long, line string")
@@ -204,56 +207,54 @@ def fan_out_delivery(spark: SparkSession, source: str, targets: DataFrame, work_
 
 # ---------------------------------------------------------------- word counts
 
-def _word_rows(recs: DataFrame) -> DataFrame:
-    return recs.select("seq", "received_at", F.posexplode(words(F.col("line"))).alias("pos", "word"))
+def _merged_totals(known: DataFrame | None, fresh: DataFrame, key: str) -> DataFrame:
+    """Earlier totals per key with those of new records added."""
+    return (fresh if known is None else known.unionByName(fresh)).groupBy(key).agg(F.sum("total").alias("total"))
 
 
-def _running_counts(buckets: int):
-    """State function: per bucket of words, running count of every occurrence."""
-    def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_at", "seq", "pos"], kind="stable")
-        if state.exists:
-            known_words, known_counts = state.get
-            before = pd.Series(list(known_counts), index=list(known_words), dtype="int64")
-        else:
-            before = pd.Series(dtype="int64")
-        base = pdf["word"].map(before).fillna(0).astype("int64")
-        pdf["count"] = base + pdf.groupby("word", sort=False).cumcount().astype("int64") + 1
-        after = before.add(pdf.groupby("word", sort=False).size().astype("int64"), fill_value=0).astype("int64")
-        state.update((list(after.index), [int(c) for c in after.values]))
-        yield pdf[["seq", "pos", "word", "count"]]
-    return update
+def _with_earlier(rows: DataFrame, known: DataFrame | None, key: str, running: str) -> DataFrame:
+    """Running values that continue from the earlier totals."""
+    if known is None:
+        return rows
+    earlier = known.select(key, F.col("total").alias("_earlier"))
+    return (rows.join(earlier, key, "left")
+                .withColumn(running, F.col(running) + F.coalesce("_earlier", F.lit(0))).drop("_earlier"))
 
 
 def word_count_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                   state_buckets: int | None = None, max_files: int | None = None) -> DataFrame:
+                   max_files: int | None = None, follow: str | None = None, delay_us: int | None = None) -> DataFrame:
     """Each word's running count after every occurrence, printed as ``(word,count)``.
 
-    Totals live in the state store, grouped by a hash bucket of the word so one
-    Python call updates many words with vectorised pandas.  Within a batch,
-    occurrences are counted in arrival order ``(received_at, seq, pos)``.
-    Result: ``seq, pos, word, count``.
+    Occurrences count in arrival order ``(received_at, seq, pos)``, whatever
+    files and micro-batches they come in (see ``streaming.ordered``).  Between
+    steps only the total of each word is kept.  Result: ``seq, pos, word, count``.
     """
-    buckets = state_buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ship_package(spark)
     recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
-    occ = _word_rows(recs).withColumn("_bucket", F.pmod(F.xxhash64("word"), F.lit(buckets)))
-    counted = occ.groupBy("_bucket").applyInPandasWithState(
-        _running_counts(buckets), "seq long, pos int, word string, count long",
-        "words array<string>, counts array<long>", "append", GroupStateTimeout.NoTimeout)
-    schema = "seq long, pos int, word string, count long"
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work_dir}/out", batch_id)
-        _echo(spark, f"{work_dir}/out", batch_id, schema,
-              lambda d: d.orderBy("seq", "pos").select(render_pair(F.col("word"), F.col("count"))), console)
+    def emit(lines, known, before, now):
+        occurrences = split_words(lines, keep=("seq", "received_at"))
+        numbered = ordered_prefix(occurrences, order=("received_at", "seq", "pos"), by=["word"], pos_col="_k",
+                                  cut_from=lines)
+        counted = numbered.withColumn("count", F.col("_k") + 1)
+        return _with_earlier(counted, known, "word", "count").select("seq", "pos", "word", "count")
 
-    run_available(_start(counted, each, work_dir))
-    return read_batches(spark, f"{work_dir}/out", schema).drop("batch_id")
+    def keep(lines, known, before, now, emitted):
+        return _merged_totals(known, emitted.groupBy("word").agg(F.count(F.lit(1)).alias("total")), "word")
+
+    work = OrderedWork("seq long, pos int, word string, count long", "word string, total long", emit, keep)
+    run_in_order(spark, recs, work_dir, work, _shown(console, "word", "count"), follow, delay_us)
+    return emitted_rows(spark, work_dir, work)
+
+
+def _shown(console: bool, *pair: str) -> Callable[[DataFrame], DataFrame] | None:
+    """How an ordered job prints its results: as a pair of columns, or all columns."""
+    if not console:
+        return None
+    return lambda rows: rows.select(render_pair(*[F.col(c) for c in pair])) if pair else rows
 
 
 def word_count_update_stream(spark: SparkSession, source: str, work_dir: str, console: bool = True,
-                             max_files: int | None = None) -> DataFrame:
+                             max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Per micro-batch, the new totals of the words that batch changed (update mode).
 
     Result: ``batch_id, word, count``; the newest row of each word is its total.
@@ -267,12 +268,12 @@ def word_count_update_stream(spark: SparkSession, source: str, work_dir: str, co
         _echo(spark, f"{work_dir}/out", batch_id, schema,
               lambda d: d.select(render_pair(F.col("word"), F.col("count"))), console)
 
-    run_available(_start(totals, each, work_dir, mode="update"))
+    run_available(start_stream(totals, each, work_dir, mode="update", follow=follow))
     return read_batches(spark, f"{work_dir}/out", schema).select("batch_id", "word", "count")
 
 
 def word_totals_merge(spark: SparkSession, source: str, table_dir: str, work_dir: str,
-                      max_files: int | None = None) -> DataFrame:
+                      max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Keep a persistent ``word, count`` table up to date, merging each batch into it.
 
     Each batch adds its word counts to the previous version of the table and
@@ -295,7 +296,7 @@ def word_totals_merge(spark: SparkSession, source: str, table_dir: str, work_dir
                                   .cast("long").alias("count")))
         write_batch(merged, table_dir, batch_id)
 
-    run_available(_start(recs, each, work_dir))
+    run_available(start_stream(recs, each, work_dir, follow=follow))
     return current_word_totals(spark, table_dir)
 
 
@@ -307,89 +308,113 @@ def current_word_totals(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(f"{table_dir}/batch_id={versions[-1]}").select("word", "count")
 
 
+def trending_words_job(spark: SparkSession, source: str, work_dir: str, length_us: int = 600_000_000, k: int = 20,
+                       console: bool = True, max_files: int | None = None, follow: str | None = None) -> DataFrame:
+    """The ``k`` words of each window whose use rose most against the window before.
+
+    Spark keeps the counts per window and word; each micro-batch writes the new
+    counts of those it changed and prints the lists of the windows they touch.
+    Result: ``window_start, rank, word, count, previous``.
+    """
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
+    counts = (recs.select("received_at", F.explode(words(F.col("line"))).alias("word"))
+                  .groupBy(F.window("received_at", micros(length_us)).alias("_w"), "word").agg(F.count(F.lit(1)).alias("count"))
+                  .select(F.col("_w.start").alias("window_start"), "word", "count"))
+    schema = "window_start timestamp, word string, count long"
+
+    def latest(since=None) -> DataFrame:
+        updates = read_batches(spark, f"{work_dir}/out", schema)
+        if since is not None:
+            updates = updates.where(F.col("window_start") >= F.lit(since) - F.expr(f"interval {micros(length_us)}"))
+        return latest_per_key(updates, ["window_start", "word"], ["count"])
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{work_dir}/out", batch_id)
+        if not console:
+            return
+        first = spark.read.schema(schema).parquet(batch_folder(f"{work_dir}/out", batch_id)).agg(F.min("window_start")).first()[0]
+        if first is not None:
+            print_rows(rising_words(latest(first), length_us, k).where(F.col("window_start") >= F.lit(first)))
+
+    run_available(start_stream(counts, each, work_dir, mode="update", follow=follow))
+    return rising_words(latest(), length_us, k)
+
+
 # ---------------------------------------------------------------- parsing helpers
 
-def _checked_numbers(batch: DataFrame) -> DataFrame:
-    """Parse a batch of integer lines, failing on the first bad one."""
-    fail_on_invalid(batch.withColumn("_err", int_error(F.col("line"))), "_err", "integer line")
-    return batch.select("seq", "received_at", parse_int(F.col("line")).alias("n"))
+def _numbers_or_problem(recs: DataFrame) -> DataFrame:
+    """``seq, received_at, n, problem`` of integer lines; a valid line has no problem."""
+    return recs.select("seq", "received_at", parse_int(F.col("line")).alias("n"), int_error(F.col("line")).alias("problem"))
 
 
-def _checked_pairs(batch: DataFrame) -> DataFrame:
-    """Parse a batch of pair lines, failing on the first bad one."""
-    fail_on_invalid(batch.withColumn("_err", pair_error(F.col("line"))), "_err", "key,value line")
-    return batch.select("seq", "received_at", pair_key(F.col("line")).alias("key"),
-                        parse_pair_value(F.col("line")).alias("n"))
+def _pairs_or_problem(recs: DataFrame) -> DataFrame:
+    """``seq, received_at, key, n, problem`` of pair lines; a valid line has no problem."""
+    return recs.select("seq", "received_at", pair_key(F.col("line")).alias("key"),
+                       parse_pair_value(F.col("line")).alias("n"), pair_error(F.col("line")).alias("problem"))
 
 
 # ---------------------------------------------------------------- count windows
 
 COUNT_EMITS = {
-    "sum": "window_id long, total long",
-    "reduce": "window_id long, total long",
-    "sort": "window_id long, pos int, n int",
+    "sum": ("window_id long, total long", cw.count_window_sum),
+    "reduce": ("window_id long, total long", lambda assigned: cw.count_window_fold(assigned, lambda acc, x: acc + x)),
+    "sort": ("window_id long, pos int, n int", cw.count_window_sorted),
 }
 
 
-def count_window_job(spark: SparkSession, source: str, work_dir: str, size: int = 5, emit: str = "sum",
-                     console: bool = True, max_files: int | None = None) -> DataFrame:
-    """Cut valid integer lines into windows of ``size`` in arrival order and emit each full window.
+def count_window_job(spark: SparkSession, source: str, work_dir: str, size: int = 5,
+                     emit: str | tuple[str, Callable[[DataFrame], DataFrame]] = "sum", console: bool = True,
+                     max_files: int | None = None, follow: str | None = None, delay_us: int | None = None) -> DataFrame:
+    """Cut integer lines into windows of ``size`` in arrival order and emit each full window.
 
-    ``emit`` is ``sum``, ``reduce`` (left fold with addition) or ``sort``.  An
-    invalid line fails the job, naming its seq.  State between batches is the
-    unfinished tail (fewer than ``size`` values) and the next window id, kept
-    per batch id; each batch is numbered together with that tail in parallel.
+    ``emit`` is ``sum``, ``reduce`` (left fold with addition), ``sort``, or a
+    schema and a function of the windows' rows ``window_id, pos, seq, n``.  An
+    invalid line fails the job, naming its seq.  Between steps only the
+    unfinished window is kept (see ``streaming.ordered``).
     """
-    if emit not in COUNT_EMITS:
-        raise ValueError(f"emit must be one of {sorted(COUNT_EMITS)}")
+    if isinstance(emit, str) and emit not in COUNT_EMITS:
+        raise ValueError(f"emit must be one of {sorted(COUNT_EMITS)} or a schema and a function")
+    schema, result = COUNT_EMITS[emit] if isinstance(emit, str) else emit
     recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
-    state_dir, out_dir = f"{work_dir}/state", f"{work_dir}/out"
-    schema = COUNT_EMITS[emit]
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            values = _checked_numbers(batch)
-            prev = latest_before(spark, state_dir, batch_id)
-            next_window = 0
-            if prev is not None:
-                tail = spark.read.parquet(prev)
-                next_window = int(tail.select("next_window").first()[0])
-                values = values.unionByName(tail.where(F.col("seq").isNotNull()).drop("next_window"))
-            numbered = ordered_prefix(values, order=("received_at", "seq"), pos_col="_p").persist()
-            full_rows = F.col("_group_rows") - F.col("_group_rows") % size
-            assigned = (numbered.where(F.col("_p") < full_rows)
-                                .select("seq", "n", (F.lit(next_window) + F.expr(f"_p div {size}"))
-                                        .cast("long").alias("window_id"),
-                                        (F.col("_p") % size).cast("int").alias("pos")))
-            if emit == "sum":
-                out = cw.count_window_sum(assigned)
-            elif emit == "reduce":
-                out = cw.count_window_fold(assigned, lambda acc, x: acc + x)
-            else:
-                out = cw.count_window_sorted(assigned)
-            write_batch(out, out_dir, batch_id)
-            counts = numbered.agg(F.count(F.lit(1)).alias("rows")).first()["rows"]
-            done = next_window + (counts - counts % size) // size
-            tail = (numbered.where(F.col("_p") >= full_rows)
-                            .select("seq", "received_at", "n", F.lit(done).cast("long").alias("next_window")))
-            # A marker row keeps the window counter when the tail is empty.
-            marker = spark.createDataFrame([(None, None, None, done)],
-                                           "seq long, received_at timestamp, n int, next_window long")
-            write_batch(tail.unionByName(marker), state_dir, batch_id)
-            numbered.unpersist()
-            _echo(spark, out_dir, batch_id, schema, None, console)
-        finally:
-            batch.unpersist()
+    def with_unfinished(values, unfinished):
+        values = values.select("seq", "received_at", "n")
+        return values if unfinished is None else values.unionByName(unfinished)
+
+    def windows(values, unfinished, before, now):
+        assigned = cw.assign_count_windows(with_unfinished(values, unfinished), size)
+        return result(assigned.withColumn("window_id", F.col("window_id") + before.records // size))
+
+    def keep(values, unfinished, before, now, emitted):
+        newest_first = with_unfinished(values, unfinished).orderBy(F.desc("received_at"), F.desc("seq"))
+        return newest_first.limit(now.records % size)
+
+    work = OrderedWork(schema, "seq long, received_at timestamp, n int", windows, keep)
+    run_in_order(spark, _numbers_or_problem(recs), work_dir, work, _shown(console), follow, delay_us)
+    return emitted_rows(spark, work_dir, work)
 
-    run_available(_start(recs, each, work_dir))
-    return read_batches(spark, out_dir, schema).drop("batch_id")
+
+def count_window_apply_job(spark: SparkSession, source: str, work_dir: str, fn: Callable[[Column], Column] | Callable[[list], list],
+                           size: int = 5, python: bool = False, **options) -> DataFrame:
+    """Hand each full window's values, in arrival order, to ``fn``, which returns any number of integers.
+
+    ``fn`` maps an array column to an array column, or with ``python`` a list
+    to a list.  Other options are those of ``count_window_job``.
+    Result: ``window_id, pos, n``, one row per returned integer.
+    """
+    def apply(assigned):
+        lists = cw.window_values(assigned)
+        if python:
+            return flat_map_python(lists, fn, "values", "n", keep=("window_id",), element_type=T.IntegerType())
+        return flat_map_column(lists, fn, "values", "n", keep=("window_id",))
+
+    return count_window_job(spark, source, work_dir, size, ("window_id long, pos int, n int", apply), **options)
 
 
 # ---------------------------------------------------------------- time windows
 
 def window_sum_job(spark: SparkSession, source: str, work_dir: str, size_us: int, slide_us: int | None = None,
-                   keyed: bool = False, console: bool = True, max_files: int | None = None) -> DataFrame:
+                   keyed: bool = False, console: bool = True, max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Sum valid values per tumbling or sliding window of ``received_at`` (per key if ``keyed``).
 
     Spark's windowed aggregation runs in update mode: each batch writes the new
@@ -416,7 +441,7 @@ def window_sum_job(spark: SparkSession, source: str, work_dir: str, size_us: int
         write_batch(batch, f"{work_dir}/out", batch_id)
         _echo(spark, f"{work_dir}/out", batch_id, schema, None, console)
 
-    run_available(_start(sums, each, work_dir, mode="update"))
+    run_available(start_stream(sums, each, work_dir, mode="update", follow=follow))
     updates = read_batches(spark, f"{work_dir}/out", schema)
     return latest_per_key(updates, [*by, "window_start"], ["window_end", "total"]).select(
         *by, "window_start", "window_end", "total")
@@ -424,119 +449,69 @@ def window_sum_job(spark: SparkSession, source: str, work_dir: str, size_us: int
 
 # ---------------------------------------------------------------- sessions
 
-SESSION_STATE = "_first long, _last long, _sum long, _cnt long, _min int, _max int"
-
-
 def session_sum_job(spark: SparkSession, source: str, work_dir: str, gap_us: int = 10_000_000,
-                    keyed: bool = False, console: bool = True, max_files: int | None = None) -> DataFrame:
+                    keyed: bool = False, console: bool = True, max_files: int | None = None,
+                    follow: str | None = None, delay_us: int | None = None) -> DataFrame:
     """Sum each burst of values closed by more than ``gap_us`` without input (per key if ``keyed``).
 
-    Open sessions are kept as a small state table per batch id.  A batch merges
-    its records with the open sessions; a session whose end lies before the
-    newest ``received_at`` seen so far is final and emitted, the rest stay
-    open.  When the input ends, the open sessions are emitted as final.
+    Records are taken in arrival order (see ``streaming.ordered``), so a session
+    is closed once a settled record lies more than a gap behind its last one.
+    Open sessions are kept for the next step and are part of the result as far
+    as they have come.  An invalid line fails the job, naming its seq.
     Result: ``[key,] window_start, window_end, total``.
     """
     recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
     by = ["key"] if keyed else []
-    state_dir, out_dir = f"{work_dir}/state", f"{work_dir}/out"
-    state_schema = ("key string, " if keyed else "") + SESSION_STATE + ", _clock long"
-    schema = ("key string, " if keyed else "") + "window_start timestamp, window_end timestamp, total long"
+    slots = ("key string, " if keyed else "") + "_first long, _last long, _sum long, _cnt long, _min int, _max int"
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            values = _checked_pairs(batch) if keyed else _checked_numbers(batch)
-            slots = slot_summaries(values, "received_at", gap_us, by)
-            clock = values.agg(F.max(F.unix_micros("received_at"))).first()[0]
-            prev = latest_before(spark, state_dir, batch_id)
-            if prev is not None:
-                open_prev = spark.read.schema(state_schema).parquet(prev)
-                clocks = [c for c in (clock, open_prev.agg(F.max("_clock")).first()[0]) if c is not None]
-                clock = max(clocks) if clocks else None
-                slots = slots.unionByName(open_prev.where(F.col("_first").isNotNull()).drop("_clock"))
-            sessions = merge_sessions(slots, gap_us, by).persist()
-            closed = F.col("_last") + F.lit(int(gap_us)) < F.lit(clock if clock is not None else 0)
-            write_batch(session_rows(sessions.where(closed), gap_us, by), out_dir, batch_id)
-            marker = spark.createDataFrame([tuple([None] * (len(by) + 6) + [clock])], state_schema)
-            write_batch(sessions.where(~closed).withColumn("_clock", F.lit(clock).cast("long"))
-                        .unionByName(marker), state_dir, batch_id)
-            sessions.unpersist()
-            _echo(spark, out_dir, batch_id, schema, None, console)
-        finally:
-            batch.unpersist()
+    def sessions(values, open_before, before, now):
+        fresh = slot_summaries(values, "received_at", gap_us, by)
+        merged = merge_sessions(fresh if open_before is None else fresh.unionByName(open_before), gap_us, by)
+        return merged.withColumn("is_open", F.col("_last") + int(gap_us) >= F.lit(now.last_us))
 
-    run_available(_start(recs, each, work_dir))
-    flush_open_sessions(spark, work_dir, gap_us, by, schema, state_schema)
-    return read_batches(spark, out_dir, schema).drop("batch_id")
+    def keep(values, open_before, before, now, emitted):
+        return emitted.where("is_open").drop("is_open")
 
+    def show(rows):
+        return session_rows(rows.where(~F.col("is_open")) if follow else rows, gap_us, by)
 
-def flush_open_sessions(spark: SparkSession, work_dir: str, gap_us: int, by: list, schema: str,
-                        state_schema: str) -> None:
-    """At the end of the input, emit the sessions still open as one final batch."""
-    done = written_batches(spark, f"{work_dir}/state")
-    if not done:
-        return
-    last = done[-1]
-    flushed = written_batches(spark, f"{work_dir}/out")
-    final_id = last + 1
-    if final_id in flushed:
-        return
-    open_now = spark.read.schema(state_schema).parquet(f"{work_dir}/state/batch_id={last}")
-    write_batch(session_rows(open_now.where(F.col("_first").isNotNull()), gap_us, by), f"{work_dir}/out", final_id)
+    work = OrderedWork(slots + ", is_open boolean", slots, sessions, keep)
+    run_in_order(spark, (_pairs_or_problem if keyed else _numbers_or_problem)(recs), work_dir, work,
+                 show if console else None, follow, delay_us)
+    closed = emitted_rows(spark, work_dir, work).where(~F.col("is_open")).drop("is_open")
+    return session_rows(closed.unionByName(kept_rows(spark, work_dir, work)), gap_us, by)
 
 
 # ---------------------------------------------------------------- keyed running sums
 
-def _running_sums():
-    def update(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(pdfs), ignore_index=True).sort_values(["received_at", "seq"], kind="stable")
-        if state.exists:
-            known_keys, known_sums = state.get
-            before = pd.Series(list(known_sums), index=list(known_keys), dtype="int64")
-        else:
-            before = pd.Series(dtype="int64")
-        base = pdf["key"].map(before).fillna(0).astype("int64")
-        pdf["running_total"] = base + pdf.groupby("key", sort=False)["n"].cumsum().astype("int64")
-        after = before.add(pdf.groupby("key", sort=False)["n"].sum().astype("int64"), fill_value=0).astype("int64")
-        state.update((list(after.index), [int(v) for v in after.values]))
-        yield pdf[["seq", "key", "n", "running_total"]]
-    return update
-
+def pair_running_sum_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,
+                         max_files: int | None = None, follow: str | None = None,
+                         delay_us: int | None = None) -> DataFrame:
+    """Running total per key after every valid pair record, in arrival order (invalid lines are skipped).
 
-def pair_running_sum_job(spark: SparkSession, source: str, work_dir: str, state_buckets: int | None = None,
-                         console: bool = True, max_files: int | None = None) -> DataFrame:
-    """Running total per key after every valid pair record (invalid lines are skipped).
-
-    Totals live in the state store, grouped by a hash bucket of the key.
+    Between steps only each key's total is kept (see ``streaming.ordered``).
     Result: ``seq, key, n, running_total``.
     """
-    buckets = state_buckets or 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ship_package(spark)
     recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
-    parsed = (recs.select("seq", "received_at", pair_key(F.col("line")).alias("key"),
-                          parse_pair_value(F.col("line")).alias("n"))
-                  .where(F.col("n").isNotNull())
-                  .withColumn("_bucket", F.pmod(F.xxhash64("key"), F.lit(buckets))))
-    sums = parsed.groupBy("_bucket").applyInPandasWithState(
-        _running_sums(), "seq long, key string, n int, running_total long",
-        "keys array<string>, sums array<long>", "append", GroupStateTimeout.NoTimeout)
-    schema = "seq long, key string, n int, running_total long"
+    valid = _pairs_or_problem(recs).where(F.col("problem").isNull()).drop("problem")
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{work_dir}/out", batch_id)
-        _echo(spark, f"{work_dir}/out", batch_id, schema,
-              lambda d: d.select(render_pair(F.col("key"), F.col("running_total"))), console)
+    def emit(values, known, before, now):
+        summed = ordered_prefix(values, order=("received_at", "seq"), by=["key"], sum_col="n", cut_from=values)
+        return _with_earlier(summed, known, "key", "running_total").select("seq", "key", "n", "running_total")
 
-    run_available(_start(sums, each, work_dir))
-    return read_batches(spark, f"{work_dir}/out", schema).drop("batch_id")
+    def keep(values, known, before, now, emitted):
+        return _merged_totals(known, values.groupBy("key").agg(F.sum(F.col("n").cast("long")).alias("total")), "key")
+
+    work = OrderedWork("seq long, key string, n int, running_total long", "key string, total long", emit, keep)
+    run_in_order(spark, valid, work_dir, work, _shown(console, "key", "running_total"), follow, delay_us)
+    return emitted_rows(spark, work_dir, work)
 
 
 # ---------------------------------------------------------------- event time with a watermark
 
 def watermarked_event_window_sum(spark: SparkSession, source: str, work_dir: str, size_us: int = 10_000_000,
                                  delay: str = "10 seconds", console: bool = True,
-                                 max_files: int | None = None) -> DataFrame:
+                                 max_files: int | None = None, follow: str | None = None) -> DataFrame:
     """Per key, sums per tumbling window of ``sent_at``; rows later than the watermark are dropped.
 
     The watermark trails the largest ``sent_at`` seen by ``delay``; a row whose
@@ -560,7 +535,7 @@ def watermarked_event_window_sum(spark: SparkSession, source: str, work_dir: str
         write_batch(batch, f"{work_dir}/out", batch_id)
         _echo(spark, f"{work_dir}/out", batch_id, schema, None, console)
 
-    run_available(_start(sums, each, work_dir, mode="update"))
+    run_available(start_stream(sums, each, work_dir, mode="update", follow=follow))
     return latest_per_key(read_batches(spark, f"{work_dir}/out", schema), ["key", "window_start"],
                           ["window_end", "total"]).select("key", "window_start", "window_end", "total")
 

@@ -8,9 +8,11 @@ whole output with its ``batch_id``.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Callable, Iterable
+import os
+import select
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -67,16 +69,41 @@ def latest_per_key(updates: DataFrame, keys: Iterable[str], value_cols: Iterable
     return updates.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{c}").alias(c) for c in value_cols])
 
 
-def print_rows(df: DataFrame, render: Callable[[DataFrame], DataFrame] | None = None, out=None) -> None:
-    """Print every row of a (small, per-batch) result to the console, one line per row.
+def print_rows(df: DataFrame) -> None:
+    """Print every row, one line each with its columns joined by commas.
 
-    Rows travel to the driver one partition at a time, as a console sink does.
+    The tasks that hold the rows print them, so on a cluster the lines are in
+    the executors' logs and none passes through the driver.
     """
-    out = out or sys.stdout
-    view = render(df) if render else df.select(F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns]))
-    for row in view.toLocalIterator():
-        out.write(f"{row[0]}\n")
-    out.flush()
+    line = F.concat_ws(",", *[F.col(c).cast("string") for c in df.columns])
+
+    def show(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            # One write per line up to the size a pipe takes in one piece, so that tasks do not mix their lines.
+            pending = b""
+            for text in batch.column(0).to_pylist():
+                text = text.encode() + b"\n"
+                if pending and len(pending) + len(text) > select.PIPE_BUF:
+                    os.write(1, pending)
+                    pending = b""
+                pending += text
+            while pending:
+                pending = pending[os.write(1, pending):]
+            yield batch.slice(0, 0)
+
+    df.select(line.alias("line")).mapInArrow(show, "line string").write.format("noop").mode("overwrite").save()
+
+
+def start_stream(df: DataFrame, each: Callable[[DataFrame, int], None], work_dir: str, mode: str = "append",
+                 follow: str | None = None) -> StreamingQuery:
+    """Start a job that hands each micro-batch to ``each``.
+
+    It ends with the available input, or looks for new files every ``follow``
+    (say, ``"10 seconds"``) until it is stopped.
+    """
+    trigger = {"processingTime": follow} if follow else {"availableNow": True}
+    return (df.writeStream.outputMode(mode).foreachBatch(each)
+              .option("checkpointLocation", f"{work_dir}/checkpoint").trigger(**trigger).start())
 
 
 def fail_on_invalid(batch: DataFrame, error_col: str, what: str = "line") -> None:
@@ -89,7 +116,7 @@ def fail_on_invalid(batch: DataFrame, error_col: str, what: str = "line") -> Non
 
 
 def run_available(query: StreamingQuery) -> StreamingQuery:
-    """Wait for an ``availableNow`` query to finish, raising its failure if it failed."""
+    """Wait until a query has ended or was stopped, raising its failure if it failed."""
     query.awaitTermination()
     err = query.exception()
     if err is not None:

@@ -31,7 +31,10 @@ CASES = [
     (qq.bad_line_quarantine, qq.BAD_LINE_QUARANTINE_SQL),
     (sq.word_totals_merge, tq.WORD_COUNT_SQL), (sq.kafka_relay_job, sq.KAFKA_RELAY_JOB_SQL),
     (sq.text_file_sink, sq.TEXT_FILE_SINK_SQL), (sq.fan_out_delivery, sq.FAN_OUT_DELIVERY_SQL),
-    (tq.word_count_running, sq.WORD_COUNT_JOB_SQL),
+    (tq.word_count_running, sq.WORD_COUNT_JOB_SQL), (sq.word_count_job, sq.WORD_COUNT_JOB_SQL),
+    (sq.pair_running_sum_stream, pq.PAIR_RUNNING_SUM_SQL), (sq.ingest_line_feed_stream, qq.INGEST_LINE_FEED_SQL),
+    (qq.sender_health_report, qq.SENDER_HEALTH_REPORT_SQL), (sq.trending_words_job, sq.TRENDING_WORDS_JOB_SQL),
+    (sq.count_window_apply_job, sq.COUNT_WINDOW_APPLY_JOB_SQL),
 ]
 
 
@@ -43,8 +46,10 @@ def test_query_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", [(tq.word_count, tq.WORD_COUNT_SQL), (nq.count_window_sum, nq.COUNT_WINDOW_SUM_SQL),
                                        (pq.session_sum_keyed, pq.SESSION_SUM_KEYED_SQL),
                                        (pq.pair_running_sum, pq.PAIR_RUNNING_SUM_SQL),
-                                       (qq.bad_line_quarantine, qq.BAD_LINE_QUARANTINE_SQL)],
-                         ids=["word_count", "count_window_sum", "session_sum_keyed", "pair_running_sum", "quarantine"])
+                                       (qq.bad_line_quarantine, qq.BAD_LINE_QUARANTINE_SQL),
+                                       (qq.sender_health_report, qq.SENDER_HEALTH_REPORT_SQL)],
+                         ids=["word_count", "count_window_sum", "session_sum_keyed", "pair_running_sum", "quarantine",
+                              "sender_health"])
 def test_query_matches_sql_on_odd_rows(spark, data_root, query, sql):
     import os
     odd = os.path.join(data_root, "odd")

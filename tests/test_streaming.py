@@ -1,9 +1,7 @@
 """Streaming jobs: a replay in several files equals the batch result, restarts
 from the checkpoint neither lose nor repeat rows, and bad lines fail the job."""
 
-import io
 import os
-import contextlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -26,26 +24,22 @@ PAIR_TIMES = [0, 4, 9.999, 10, 20, 30.001, 31, 32, 33, 34, 50]
 TEXT = ["a b a", "B a", "", "   ", "a  b ", "x\ty\r", "straße ﬁ", "a"]
 
 
-def quiet(fn, *args, **kw):
-    with contextlib.redirect_stdout(io.StringIO()) as out:
-        result = fn(*args, **kw)
-        rows = spark_rows(result)
-    return rows, out.getvalue()
+def result_of(job, *args, **options):
+    return spark_rows(job(*args, **options))
 
 
 def test_count_windows_stream_equals_batch_with_restart(spark, tmp_dir):
     df = feed(spark, [str(v) for v in NUMBERS], times=NUM_TIMES, copies=[2, 11], base=LIVE)
     src, work = os.path.join(tmp_dir, "src"), os.path.join(tmp_dir, "work")
     files = write_feed_files(spark, df, src, [(0, 3), (3, 9)])
-    first, _ = quiet(jobs.count_window_job, spark, src, work, 5, "sum", max_files=1)
+    first = result_of(jobs.count_window_job, spark, src, work, 5, "sum", max_files=1)
     assert first == {(0, 15): 1}
     write_feed_files(spark, df, src, [(0, 3), (3, 9), (9, 21)])  # more input arrives; restart
-    rows, printed = quiet(jobs.count_window_job, spark, src, work, 5, "sum", max_files=1)
+    rows = result_of(jobs.count_window_job, spark, src, work, 5, "sum", max_files=1)
     want = spark_rows(cw.count_window_sum(cw.assign_count_windows(parsed_numbers(records(df)), 5)))
     assert rows == want
-    assert printed.strip()
     assert len(files) == 2
-    sorted_rows, _ = quiet(jobs.count_window_job, spark, src, os.path.join(tmp_dir, "w2"), 5, "sort", max_files=1)
+    sorted_rows = result_of(jobs.count_window_job, spark, src, os.path.join(tmp_dir, "w2"), 5, "sort", max_files=1)
     assert sorted_rows == spark_rows(cw.count_window_sorted(cw.assign_count_windows(parsed_numbers(records(df)), 5)))
 
 
@@ -54,11 +48,11 @@ def test_time_window_jobs_equal_batch(spark, tmp_dir):
     src = os.path.join(tmp_dir, "src")
     write_feed_files(spark, df, src, [(0, 5), (5, 12), (12, 20)])
     nums = parsed_numbers(records(df))
-    got, _ = quiet(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "t"), 10 * S, max_files=1)
+    got = result_of(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "t"), 10 * S, max_files=1)
     assert got == spark_rows(window_sum(nums, "received_at", 10 * S))
-    got, _ = quiet(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "s"), 30 * S, 10 * S, max_files=1)
+    got = result_of(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "s"), 30 * S, 10 * S, max_files=1)
     assert got == spark_rows(window_sum(nums, "received_at", 30 * S, 10 * S))
-    got, _ = quiet(jobs.session_sum_job, spark, src, os.path.join(tmp_dir, "g"), 10 * S, max_files=1)
+    got = result_of(jobs.session_sum_job, spark, src, os.path.join(tmp_dir, "g"), 10 * S, max_files=1)
     assert got == spark_rows(sessionize(nums, "received_at", 10 * S))
 
 
@@ -67,9 +61,9 @@ def test_keyed_jobs_equal_batch(spark, tmp_dir):
     src = os.path.join(tmp_dir, "src")
     write_feed_files(spark, df, src, [(0, 3), (3, 7), (7, 13)])
     prs = parsed_pairs(records(df))
-    got, _ = quiet(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "t"), 10 * S, keyed=True, max_files=1)
+    got = result_of(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "t"), 10 * S, keyed=True, max_files=1)
     assert got == spark_rows(window_sum(prs, "received_at", 10 * S, by=["key"]))
-    got, _ = quiet(jobs.session_sum_job, spark, src, os.path.join(tmp_dir, "g"), 10 * S, keyed=True, max_files=1)
+    got = result_of(jobs.session_sum_job, spark, src, os.path.join(tmp_dir, "g"), 10 * S, keyed=True, max_files=1)
     assert got == spark_rows(sessionize(prs, "received_at", 10 * S, by=["key"]))
 
 
@@ -78,26 +72,25 @@ def test_bad_line_fails_job_naming_seq(spark, tmp_dir):
     src = os.path.join(tmp_dir, "src")
     write_feed_files(spark, df, src, [(0, 4)])
     with pytest.raises(Exception, match="seq 2"):
-        quiet(jobs.count_window_job, spark, src, os.path.join(tmp_dir, "w"), 2, "sum")
+        result_of(jobs.count_window_job, spark, src, os.path.join(tmp_dir, "w"), 2, "sum")
     with pytest.raises(Exception, match="seq 2"):
-        quiet(jobs.checked_echo_job, spark, src, os.path.join(tmp_dir, "e"))
+        result_of(jobs.checked_echo_job, spark, src, os.path.join(tmp_dir, "e"))
     with pytest.raises(Exception, match="seq 2"):
-        quiet(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "t"), 10 * S)
+        result_of(jobs.window_sum_job, spark, src, os.path.join(tmp_dir, "t"), 10 * S)
 
 
 def test_word_count_job_running_counts_across_batches(spark, tmp_dir):
     df = feed(spark, TEXT, copies=[0], base=LIVE)
     src = os.path.join(tmp_dir, "src")
     write_feed_files(spark, df, src, [(0, 1), (1, 4), (4, 9)])
-    rows, printed = quiet(jobs.word_count_job, spark, src, os.path.join(tmp_dir, "w"), max_files=1)
+    rows = result_of(jobs.word_count_job, spark, src, os.path.join(tmp_dir, "w"), max_files=1)
     occ = sorted((r.seq, r.pos, r.word) for r in text.split_words(records(df)).collect())
     seen, want = {}, set()
     for seq, pos, word in occ:
         seen[word] = seen.get(word, 0) + 1
         want.add((seq, pos, word, seen[word]))
     assert set(rows) == want and sum(rows.values()) == len(want)
-    assert "(a,1)" in printed and "(a,4)" in printed
-    totals, _ = quiet(jobs.word_totals_merge, spark, src, os.path.join(tmp_dir, "tbl"), os.path.join(tmp_dir, "m"),
+    totals = result_of(jobs.word_totals_merge, spark, src, os.path.join(tmp_dir, "tbl"), os.path.join(tmp_dir, "m"),
                       max_files=1)
     assert totals == spark_rows(text.word_count(records(df)))
 
@@ -106,13 +99,12 @@ def test_text_sink_round_trip_and_relay(spark, tmp_dir):
     df = feed(spark, TEXT + ["trailing  ", "\t"], copies=[2], base=LIVE)
     src = os.path.join(tmp_dir, "src")
     write_feed_files(spark, df, src, [(0, 4), (4, 11)])
-    lines, _ = quiet(jobs.text_file_sink, spark, src, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "w"),
+    lines = result_of(jobs.text_file_sink, spark, src, os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "w"),
                      max_files=1)
     assert lines == spark_rows(records(df).select("line"))
-    msgs, printed = quiet(jobs.kafka_relay_job, spark, src, os.path.join(tmp_dir, "k"), "lines-relay", max_files=1)
+    msgs = result_of(jobs.kafka_relay_job, spark, src, os.path.join(tmp_dir, "k"), "lines-relay", max_files=1)
     want = {(r.seq, "lines-relay", None, r.line.encode("utf-8")) for r in records(df).collect()}
     assert set(msgs) == want and sum(msgs.values()) == len(want)
-    assert printed.count("\n") == records(df).count()
 
 
 def test_fan_out_reads_once_and_skips_disabled(spark, tmp_dir):
@@ -125,7 +117,7 @@ def test_fan_out_reads_once_and_skips_disabled(spark, tmp_dir):
          (5, "off", "text", None, None, "/off", False, None)],
         "target_id long, name string, kind string, topic string, brokers string, path string, enabled boolean, "
         "options string")
-    rows, _ = quiet(jobs.fan_out_delivery, spark, src, targets, os.path.join(tmp_dir, "w"),
+    rows = result_of(jobs.fan_out_delivery, spark, src, targets, os.path.join(tmp_dir, "w"),
                     path_root=os.path.join(tmp_dir, "t"), connect=False)
     assert rows == {(t, s, line): 1 for t in (1, 2, 3, 4) for s, line in enumerate(["a", "", "中"])}
     assert os.path.isdir(os.path.join(tmp_dir, "t", "arch")) and not os.path.exists(os.path.join(tmp_dir, "t", "off"))
