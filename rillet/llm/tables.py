@@ -28,10 +28,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written once as Parquet to the shared checkpoint folder and read back.
 
     Later steps then start from files that every executor can reach, whatever
-    happens to the executors that made them.
+    happens to the executors that made them.  They stay on disk until the run's
+    folder is cleared, so they are compressed well.
     """
     path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
