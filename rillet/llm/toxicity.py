@@ -184,7 +184,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, learns: Column, max_per_c
     known = labelled(labels, "toxic").where(learns)
     chosen = known.withColumn("rank", F.row_number().over(
         Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id"))).where(F.col("rank") <= max_per_class)
-    sample = stored(docs.select("doc_id", "text").join(chosen, "doc_id").select("text", "label"), "toxicity-sample")
+    # At most max_per_class rows of each label: small enough to send to the texts, which then stay where they are.
+    sample = stored(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), "toxicity-sample")
     counts = dict(known.join(docs.select("doc_id"), "doc_id").groupBy("label").count().collect())
     ones, zeros = counts.get(1, 0), counts.get(0, 0)
     base = np.log((ones + 0.5) / (zeros + 0.5))
