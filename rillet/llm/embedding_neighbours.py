@@ -80,28 +80,6 @@ def plane_buckets(vectors: DataFrame, cosine: float, seed: int) -> DataFrame:
         F.xxhash64("space", "table", "code").alias("group"), "node")
 
 
-def neighbours_in_order(cosine: float, reach: int = 4):
-    """Compares each row of a sorted partition with the next ``reach`` rows of its bucket."""
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail = None
-        for batch in batches:
-            table = pa.concat_tables([*([tail] if tail else []), pa.Table.from_batches([batch])])
-            tail = table.slice(max(0, len(table) - reach))
-            bucket, node = table["group"].to_numpy(), table["node"].to_numpy()
-            units = table["unit"].to_pylist()
-            sizes = np.fromiter(map(len, units), np.int64, len(units))
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
-                matrix = _matrix([units[i] for i in rows])
-                for step in range(1, min(reach + 1, len(rows))):
-                    same = np.flatnonzero(bucket[rows[step:]] == bucket[rows[:-step]])
-                    near = np.einsum("ij,ij->i", matrix[same], matrix[same + step])
-                    kept = near >= cosine
-                    yield _pairs(node[rows[same[kept]]], node[rows[same[kept] + step]], near[kept])
-
-    return compare
-
-
 def meetings(groups: DataFrame, vectors: DataFrame, block: int) -> DataFrame:
     """The rows of ``groups`` ``(group, node)`` with their vectors, dealt to parts so that all pairs of a group meet.
 
@@ -281,8 +259,7 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = COSINE, list_size:
     # Two links in a row still leave this cosine, so lists need nothing farther.
     floor, pairs = math.cos(2 * math.acos(cosine)), None
     for seed in range(attempts):
-        ordered = plane_buckets(vectors, cosine, seed).join(vectors.select("node", "unit"), "node").repartitionByRange("group", "node").sortWithinPartitions("group", "node")
-        near = stored(ordered.mapInArrow(neighbours_in_order(floor), PAIR), "compared")
+        near = stored(compare(meetings(plane_buckets(vectors, cosine, seed), vectors, block), cosine, floor, list_size), "compared")
         lists, groups = descend(near if pairs is None else near.unionByName(pairs), vectors, cosine, floor, list_size, block)
         links = stored(count_links(groups, vectors, cosine, block), "link-counts")
         if audit(vectors, links, cosine, AUDITED) >= recall:
