@@ -8,7 +8,7 @@ up with links is enlarged by the nearest vectors that no link leads to yet, so
 a crowd of close copies never hides another one.  Every link found joins two
 groups for good, and links are finally counted over each whole group.  A random
 sample is compared with all vectors to audit the recall; if it is too low,
-further planes are drawn.
+further planes are drawn, and in the end all vectors of a label are compared.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ LIST_SIZE = 16
 BLOCK = 2_000
 PART_ROWS = 20_000
 AUDITED = 2_000
+#: The audit judges vectors with at most so many links apart from those with more.
+FEW_LINKS = 10
 RECALL = 0.99
 PAIR = "a bigint, b bigint, cosine double"
 
@@ -215,7 +217,11 @@ def count_links(groups: DataFrame, vectors: DataFrame, cosine: float, block: int
 
 
 def audit(vectors: DataFrame, links: DataFrame, cosine: float, size: int) -> float:
-    """The share of all links of ``size`` random vectors that ``links`` has; 1 if there are none."""
+    """The mean share of its links that a vector has in ``links``, over ``size`` random vectors; 1 if none has any.
+
+    Every vector with links counts the same.  Vectors with few and with many
+    links are averaged apart, and the lower mean is returned.
+    """
     sample = vectors.orderBy(F.xxhash64("node", F.lit(1))).limit(size).select("node", "space", "unit", "copies").collect()
     asked: dict[int, list[int]] = {}
     for i, row in enumerate(sample):
@@ -234,8 +240,8 @@ def audit(vectors: DataFrame, links: DataFrame, cosine: float, size: int) -> flo
     true = vectors.select("space", "unit", "copies").mapInArrow(search, "node bigint, true bigint").groupBy("node").agg(F.sum("true").alias("true"))
     copies = {s.node: s.copies for s in sample}
     counts = [(r.true - copies[r.node], r.n_links or 0) for r in true.join(links, "node", "left").collect()]
-    total = sum(all_ for all_, _ in counts)
-    return sum(found for _, found in counts) / total if total else 1.0
+    shares = [[found / all_ for all_, found in counts if all_ and (all_ <= FEW_LINKS) == few] for few in (True, False)]
+    return min((sum(s) / len(s) for s in shares if s), default=1.0)
 
 
 def linked_embeddings(embeddings: DataFrame, cosine: float = COSINE, list_size: int = LIST_SIZE, recall: float = RECALL,
@@ -247,6 +253,9 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = COSINE, list_size:
     is the smallest ``vec_id`` that links lead to, and that row is ``kept``.
     Null, empty, zero and non-finite vectors, and vectors of different lengths,
     have no links.  Rows that repeat an id are linked as separate vectors.
+
+    If the audited recall is still below ``recall`` after so many ``attempts``,
+    all vectors of each label are compared, which takes time with their square.
     """
     units = embeddings.select("vec_id", "label", unit_vector(F.col("embedding")).alias("unit")).select(
         "vec_id", F.when(F.col("label").isNotNull(), F.col("unit")).alias("unit"), F.xxhash64("label", F.length("unit")).alias("space"))
@@ -266,6 +275,10 @@ def linked_embeddings(embeddings: DataFrame, cosine: float = COSINE, list_size:
             break
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"), F.lit(None).cast("double").alias("cosine"))
         pairs = lists.unionByName(known)
+    else:
+        everything = meetings(vectors.select(F.col("space").alias("group"), "node"), vectors, block)
+        groups = connected_components(links_of(compare(everything, cosine, cosine, 1), cosine))
+        links = stored(count_links(groups, vectors, cosine, block), "link-counts")
 
     judged = vectors.select("node", "key", "copies", "first_id").join(groups, "node", "left").join(links, "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
