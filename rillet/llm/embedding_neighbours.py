@@ -187,7 +187,7 @@ def descend(pairs: DataFrame, vectors: DataFrame, cosine: float, floor: float, s
     now = stored(best_lists(pairs, groups, size), "neighbours")
     while True:
         both = now.select(F.col("a").alias("group"), F.col("b").alias("node")).unionByName(now.select(F.col("b").alias("group"), F.col("a").alias("node")))
-        better = stored(compare(meetings(both, vectors, 1 << 40), cosine, floor, size), "compared")
+        better = stored(compare(meetings(both, vectors, block), cosine, floor, size), "compared")
         known = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
         ends = links_of(better, cosine).join(known.toDF("a", "group_a"), "a", "left").join(known.toDF("b", "group_b"), "b", "left")
         joined = not ends.where(F.coalesce("group_a", "a") != F.coalesce("group_b", "b")).isEmpty()
