@@ -24,8 +24,7 @@ CAPACITY = 2048
 GROUP_SIZE = 10_000
 
 PIECE = pa.struct([("piece", pa.int32()), ("start", pa.int64()), ("length", pa.int64()), ("ids_crc32", pa.int64())])
-PLACED = ("doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint, "
-          "sequence_id bigint, offset bigint, settled boolean")
+PLACED = "row_id bigint, length bigint, sequence_id bigint, offset bigint, settled boolean"
 
 
 def cut_points(length: int, capacity: int) -> list[int]:
@@ -128,24 +127,25 @@ def pack_group(lengths: np.ndarray, capacity: int, last: bool) -> tuple[np.ndarr
 
 
 def pack(pieces: DataFrame, capacity: int = CAPACITY, group_size: int = GROUP_SIZE) -> DataFrame:
-    """``pieces`` with ``sequence_id`` and ``offset``; sequences are filled without gaps from offset 0.
+    """``pieces``, all columns kept, with ``sequence_id`` and ``offset``; sequences are filled without gaps from offset 0.
 
     Every row is packed on its own, repeated rows too; no rows give no rows.
+    Only lengths are dealt to groups; the other columns are joined at the end.
     """
-    columns = ["doc_id", "piece", "start", "length", "ids_crc32"]
-    waiting, done, turn = stored(pieces.select(*columns), "pieces"), None, 0
+    whole = stored(pieces.select(F.monotonically_increasing_id().alias("row_id"), F.struct("*").alias("piece")), "pieces")
+    waiting, done, turn = whole.select("row_id", F.col("piece.length").alias("length")), None, 0
     while True:
         groups = -(-waiting.count() // group_size) or 1
         base, last = turn << 56, groups == 1
 
         def place(key: tuple[int], rows: pd.DataFrame) -> pd.DataFrame:
             sequence, offset, settled = pack_group(rows["length"].to_numpy(), capacity, last)
-            return rows[columns].assign(sequence_id=base + (key[0] << 24) + sequence, offset=offset, settled=settled)
+            return rows[["row_id", "length"]].assign(sequence_id=base + (key[0] << 24) + sequence, offset=offset, settled=settled)
 
         dealt = waiting.withColumn("group", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(groups)))
         placed = stored(dealt.groupBy("group").applyInPandas(place, PLACED), "packed")
-        settled = placed.where("settled").drop("settled")
+        settled = placed.where("settled").select("row_id", "sequence_id", "offset")
         done = settled if done is None else done.unionByName(settled)
         if last:
-            return done
-        waiting, turn = placed.where("not settled").select(*columns), turn + 1
+            return whole.join(done, "row_id").select("piece.*", "sequence_id", "offset")
+        waiting, turn = placed.where("not settled").select("row_id", "length"), turn + 1

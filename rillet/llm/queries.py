@@ -64,7 +64,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place every document's token pieces in as few sequences of 2,048 tokens as possible."""
-    return pack(token_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(default_tokenizer())))
+    pieces = token_pieces(read_table(spark, data_dir, "documents"), Vocabulary.load(default_tokenizer()), keep_ids=True)
+    return pack(pieces).drop("ids")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
