@@ -1,8 +1,8 @@
-"""Mixing sources to target weights, exactly and in parallel.
+"""Mixing sources to target weights, in whole documents and in parallel.
 
 Each source's documents are put in a random order and walked through, more than
 once if the source is to be repeated, until its target number of words is
-reached.  The walk is cut into blocks.  A splitting tree deals the blocks to
+reached as nearly as whole documents allow.  The walk is cut into blocks.  A splitting tree deals the blocks to
 output shards: at each node the blocks of every source are divided between the
 two halves by a multivariate hypergeometric draw, so each shard gets a random
 composition while all block quotas are met exactly.  Any shard finds its own
@@ -76,8 +76,7 @@ class Mix:
     """``documents``: one row per input row with ``doc, row_id, size, source_size, target``.
 
     ``places``: one row per use of a document, ``row_id, copy, words, shard,
-    place``; ``words`` is the document's size, but for the last document of a
-    source's walk, which may be cut.  Order by ``place`` within a ``shard``.
+    place``; ``words`` is the document's size.  Order by ``place`` within a ``shard``.
     """
 
     documents: DataFrame
@@ -90,7 +89,8 @@ def mix_sources(docs: DataFrame, *columns: str, weights: tuple[float, ...] = WEI
 
     Sources are taken in code-point order, a null source last.  Documents
     without words are never used.  Repeated rows count and are used on their
-    own.  One row per source reaches the driver.
+    own.  Documents stay whole: the last one of a source's walk is taken if that
+    ends nearer to the target.  One row per source reaches the driver.
     """
     spark = docs.sparkSession
     chosen = [F.col(f"`{c}`") for c in (columns or docs.columns)]
@@ -117,8 +117,8 @@ def mix_sources(docs: DataFrame, *columns: str, weights: tuple[float, ...] = WEI
 
     start = F.col("offset") + F.col("start") + F.col("copy") * F.col("source_size")
     uses = started.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(most_copies - 1)))).select(
-        "row_id", "number", "copy", F.least("size", F.col("words_due") - start).alias("words"),
-        F.floor(start / block_words).alias("block")).where("words > 0")
+        "row_id", "number", "copy", F.col("size").alias("words"), F.floor(start / block_words).alias("block"),
+        (F.col("words_due") - start).alias("left")).where("left > 0 and 2 * left >= words").drop("left")
 
     quotas = np.array([-(-round(t) // block_words) for t in targets], np.int64)
     shards = max(1, -(-int(quotas.sum()) // shard_blocks_each))
@@ -146,11 +146,8 @@ def words_taken(mix: Mix) -> DataFrame:
 def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The documents of the mix with their own columns, each shard together and shuffled.
 
-    A document that is taken twice comes twice; a cut one keeps its first words.
+    A document that is taken twice comes twice.
     """
     mix = mix_sources(docs, **options)
-    used = mix.documents.select("row_id", "size", "doc").join(mix.places, "row_id")
-    word_ends = F.split(F.col("doc.text"), r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")
-    text = F.when(F.col("words") < F.col("size"), F.array_join(F.slice(word_ends, 1, F.col("words").cast("int")), "")).otherwise(F.col("doc.text"))
-    shuffled = used.select("shard", "place", F.col("doc").withField("text", text).alias("doc"))
-    return shuffled.repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")
+    used = mix.documents.select("row_id", "doc").join(mix.places, "row_id")
+    return used.select("shard", "place", "doc").repartition("shard").sortWithinPartitions("shard", "place").select("doc.*")
