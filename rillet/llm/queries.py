@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rillet.llm.collocations import collocations
 from rillet.llm.embedding_neighbours import linked_embeddings
 from rillet.llm.language import language_of, learn_profiles
 from rillet.llm.mixing import mix_sources, words_taken
@@ -14,9 +15,12 @@ from rillet.llm.quality_rules import judge_quality
 from rillet.llm.repeated_passages import remove_repeats
 from rillet.llm.rule_ensemble import classify_quality
 from rillet.llm.section_tokens import section_token_counts
-from rillet.llm.tables import fold, read_table
+from rillet.llm.tables import fold, read_table, stored
+from rillet.llm.token_alignment import TokenizerPair, aligned_tokens, with_link_strength
 from rillet.llm.toxicity import learn_toxicity
-from rillet.llm.vocabulary import Vocabulary, default_tokenizer
+from rillet.llm.vocabulary import Vocabulary, default_piece_model, default_tokenizer
+from rillet.llm.web_archives import read_archives, write_archives
+from rillet.session import scratch_path
 
 
 def quality_votes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +88,27 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of near-duplicates of every embedding and the group it belongs to."""
     return linked_embeddings(read_table(spark, data_dir, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all pages to web archives that hold equal payloads once, and list the records read back."""
+    folder = scratch_path(spark, "web-archives")
+    write_archives(read_table(spark, data_dir, "pages"), folder)
+    return read_archives(spark, folder, payloads=False).select(
+        F.col("page_id").cast("bigint").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        F.col("refers_to").cast("bigint").alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 most strongly bound phrases of two or three words in each language."""
+    return collocations(read_table(spark, data_dir, "documents"))
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in every document, and how usual its links are in the corpus."""
+    pair = TokenizerPair.load(default_tokenizer(), default_piece_model())
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    aligned = stored(aligned_tokens(read_table(spark, data_dir, "documents"), pair).select("doc_id", "n_a", "n_b", "links", digest), "token-links")
+    n_links = F.size("links").cast("bigint")  # each group ends in one link
+    return with_link_strength(aligned, pair).select(
+        "doc_id", "n_a", "n_b", n_links.alias("n_groups"), n_links.alias("n_links"), "n_best", "count_sum", "groups_sha256")

@@ -19,6 +19,7 @@ import tiktoken
 SPLIT = r"""'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"""
 
 DEFAULT_FILE = "byte_bpe_50k.json"
+DEFAULT_PIECES = "piece_bpe_32k.model"
 
 
 def default_tokenizer() -> str:
@@ -26,6 +27,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
 
 
+def default_piece_model() -> str:
+    """The standard SentencePiece model in the folder named by ``TOKENIZER_DIR``."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_PIECES)
+
+
 def _byte_letters() -> dict[str, int]:
     """The printable letter that stands for each byte in the file, by the usual rule:
 
