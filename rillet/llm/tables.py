@@ -10,12 +10,15 @@ from rillet.session import scratch_path, ship_package
 
 #: Rows handed to a Python function at once. Texts are long; Spark's default of 10,000 would take hundreds of MB per task.
 ROWS_AT_ONCE = "1000"
+#: The same limit in bytes, for tables with many very long texts.
+BYTES_AT_ONCE = "8m"
 
 
 def prepare(spark: SparkSession) -> None:
     """Make this package's Python functions usable on the executors, in small batches of rows."""
     ship_package(spark)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", ROWS_AT_ONCE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

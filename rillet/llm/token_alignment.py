@@ -27,7 +27,7 @@ from sentencepiece import SentencePieceProcessor
 from rillet.llm.vocabulary import Vocabulary
 
 #: Characters of a part, at least, and neighbouring fragments joined at once.
-PART, FAN = 32_768, 16
+PART, FAN = 32_768, 8
 PART_FIELDS = ("words", "words_start", "pieces", "pieces_start")
 TEXT_PART = pa.struct(list(zip(PART_FIELDS, [pa.string(), pa.int64()] * 2)))
 PARTS_DDL = "array<struct<words: string, words_start: bigint, pieces: string, pieces_start: bigint>>"
@@ -84,24 +84,36 @@ def align(tokens: Open) -> Fragment:
 
 
 @lru_cache(maxsize=1)
-def _numerals() -> dict[bytes, np.ndarray]:
-    """The text of every token number up to 2^17 with each mark that can follow it."""
-    return {mark: np.array([b"%d%c" % (i, mark) for i in range(1 << 17)], object) for mark in (b",", b"|", b";")}
+def _numerals() -> pa.Array:
+    """Every token number up to 2^17 as text, three times: with a comma, a bar and a semicolon after it."""
+    return pa.array([b"%d%c" % (i, mark) for i in range(1 << 17) for mark in b",|;"], pa.binary())
+
+
+def _joined(texts: pa.Array, chosen: np.ndarray) -> tuple[bytes, np.ndarray]:
+    """The chosen binary values in a row, and where each of them starts and ends."""
+    taken = texts.take(pa.array(chosen))
+    return taken.buffers()[2].to_pybytes(), np.frombuffer(taken.buffers()[1], np.int32)
 
 
 def close(tokens: Open, common: np.ndarray) -> Groups:
     """Groups that end at each of the ``common`` bytes, the last of which ends the tokens."""
+    return _close(tokens, common)[0]
+
+
+def _close(tokens: Open, common: np.ndarray) -> tuple[Groups, np.ndarray]:
+    """As ``close``, with the place in the text where each group ends."""
     if not len(common):
-        return Groups(b"", np.empty((2, 0), np.int64), 0, 0)
-    numerals = _numerals()
+        return Groups(b"", np.empty((2, 0), np.int32), 0, 0), np.empty(0, np.int32)
     last_a, last_b = np.searchsorted(tokens.a_ends, common), np.searchsorted(tokens.b_ends, common)
-    a, b = numerals[b","][tokens.a], numerals[b","][tokens.b]
-    a[last_a], b[last_b] = numerals[b"|"][tokens.a[last_a]], numerals[b";"][tokens.b[last_b]]
+    a, b = tokens.a * 3, tokens.b * 3
+    a[last_a] += 1
+    b[last_b] += 2
     n_a, n_b = np.diff(last_a, prepend=-1), np.diff(last_b, prepend=-1)
-    text = np.empty(len(a) + len(b), object)
-    text[np.arange(len(a)) + np.repeat(last_b + 1 - n_b, n_a)] = a
-    text[np.arange(len(b)) + np.repeat(last_a + 1, n_b)] = b
-    return Groups(b"".join(text.tolist()), np.stack([tokens.a[last_a], tokens.b[last_b]]), len(a), len(b))
+    numerals = np.empty(len(a) + len(b), np.int64)
+    numerals[np.arange(len(a)) + np.repeat(last_b + 1 - n_b, n_a)] = a
+    numerals[np.arange(len(b)) + np.repeat(last_a + 1, n_b)] = b
+    text, places = _joined(_numerals(), numerals)
+    return Groups(text, np.stack([tokens.a[last_a], tokens.b[last_b]]).astype(np.int32), len(a), len(b)), places[last_a + last_b + 2]
 
 
 def in_a_row(groups: Iterable[Groups]) -> Groups:
@@ -138,7 +150,10 @@ class TokenizerPair:
         words = Vocabulary.load(words_file)
         with open(pieces_file, "rb") as file:
             # Names of special tokens in a text are plain text here.
-            return cls(replace(words, digest=f"{words.digest} plain", special={}), file.read())
+            pair = cls(replace(words, digest=f"{words.digest} plain", special={}), file.read())
+        # Worked out once here rather than in every task.
+        _ = pair.piece_bytes, pair.piece_lengths, pair.word_lengths, pair.links
+        return pair
 
     @cached_property
     def pieces(self) -> list[bytes]:
@@ -152,6 +167,10 @@ class TokenizerPair:
 
         return [stands_for(i) for i in range(model.vocab_size())]
 
+    @cached_property
+    def piece_bytes(self) -> pa.Array:
+        return pa.array(self.pieces, pa.binary())
+
     @cached_property
     def piece_lengths(self) -> np.ndarray:
         return np.array([len(piece) for piece in self.pieces])
@@ -199,12 +218,44 @@ class TokenizerPair:
             return np.array(model.encode(text[1:]), np.int64)
         return np.array(model.encode(text)[1:], np.int64)
 
+    def tokens(self, words_text: str, pieces_text: str) -> tuple[np.ndarray, np.ndarray] | None:
+        """Token numbers of a part in both tokenizers; null if the pieces do not spell the text."""
+        b = self.encode_pieces(pieces_text)
+        if _joined(self.piece_bytes, b)[0] != pieces_text.encode():
+            return None
+        return self.words.ids(words_text).astype(np.int64), b
+
+    def open(self, a: np.ndarray, b: np.ndarray, a_start: int = 0, b_start: int = 0) -> Open:
+        """Tokens that follow each other from these bytes on."""
+        return Open(a, a_start + np.cumsum(self.word_lengths[a]), b, b_start + np.cumsum(self.piece_lengths[b]))
+
     def fragment(self, words_text: str, words_start: int, pieces_text: str, pieces_start: int) -> Fragment | None:
         """The fragment of a part; null if the pieces do not spell the text."""
-        a, b = self.words.ids(words_text).astype(np.int64), self.encode_pieces(pieces_text)
-        if b"".join(map(self.pieces.__getitem__, b.tolist())) != pieces_text.encode():
-            return None
-        return align(Open(a, words_start + np.cumsum(self.word_lengths[a]), b, pieces_start + np.cumsum(self.piece_lengths[b])))
+        found = self.tokens(words_text, pieces_text)
+        return None if found is None else align(self.open(*found, words_start, pieces_start))
+
+    def whole_texts(self, texts: list[str | None]) -> pa.Array:
+        """``ALIGNED`` of texts that are encoded in one part each.
+
+        They are aligned in one go, as if they followed each other: both tokenizers end with every text.
+        """
+        found = [self.tokens(f" {text}", f" {text}") if text else None for text in texts]
+        found = [(NOTHING.a, NOTHING.b) if f is None else f for f in found]
+        n_a, n_b = np.array([[len(a), len(b)] for a, b in found], np.int64).reshape(-1, 2).T
+        tokens = self.open(np.concatenate([NOTHING.a, *(a for a, _ in found)]), np.concatenate([NOTHING.b, *(b for _, b in found)]))
+        common = np.intersect1d(tokens.a_ends, tokens.b_ends, assume_unique=True)
+        groups, places = _close(tokens, common)
+        ends = np.append(0, tokens.a_ends)[np.cumsum(n_a)]
+        closed = np.append(0, np.searchsorted(common, ends, "right")).astype(np.int32)
+        text_ends = np.append(0, places)[closed].astype(np.int32)
+        written = pa.Array.from_buffers(pa.string(), len(texts), [None, pa.py_buffer(text_ends), pa.py_buffer(groups.text)])
+        return pa.StructArray.from_arrays([pa.array(n_a), pa.array(n_b), pc.utf8_rtrim(written, ";"), pa.ListArray.from_arrays(closed, self.places(groups))],
+                                          fields=list(ALIGNED))
+
+    def places(self, groups: Groups) -> pa.Array:
+        """The place in ``links`` of the two tokens that end each group."""
+        a, b = groups.last.astype(np.int64)
+        return pa.array(np.searchsorted(self.links, a * len(self.pieces) + b).astype(np.int32))
 
 
 def parts(text: str, pair: TokenizerPair, size: int) -> list[tuple[str, int, str, int]]:
@@ -236,11 +287,11 @@ def aligned_tokens(docs: DataFrame, pair: TokenizerPair, part: int = PART, fan:
     def finished(found: Fragment | None) -> dict:
         if found is None:
             return {"n_a": 0, "n_b": 0, "groups": "", "links": []}
-        text, (a, b), n_a, n_b = in_a_row([close(found.head, found.head.a_ends[-1:]), found.closed])
-        return {"n_a": n_a, "n_b": n_b, "groups": text[:-1].decode(), "links": np.searchsorted(pair.links, a * len(pair.pieces) + b)}
+        groups = in_a_row([close(found.head, found.head.a_ends[-1:]), found.closed])
+        return {"n_a": groups.n_a, "n_b": groups.n_b, "groups": groups.text[:-1].decode(), "links": pair.places(groups).to_numpy()}
 
     def whole(texts: pa.Array) -> pa.Array:
-        return pa.array([finished(pair.fragment(f" {text}", 0, f" {text}", 0) if text else None) for text in texts.to_pylist()], ALIGNED)
+        return pair.whole_texts(texts.to_pylist())
 
     def cut(texts: pa.Array) -> pa.Array:
         return pa.array([[dict(zip(PART_FIELDS, found)) for found in parts(text, pair, part)] for text in texts.to_pylist()], pa.list_(TEXT_PART))
