@@ -306,8 +306,8 @@ def aligned_tokens(docs: DataFrame, pair: TokenizerPair, part: int = PART, fan:
     def join_neighbours(groups: pa.Array) -> pa.Array:
         return pa.array([pickle.dumps(joined(fragments)) for fragments in groups.to_pylist()], pa.binary())
 
-    def finish(fragments: pa.Array) -> pa.Array:
-        return pa.array([finished(pickle.loads(fragment)) for fragment in fragments.to_pylist()], ALIGNED)
+    def join_all(groups: pa.Array) -> pa.Array:
+        return pa.array([finished(joined(fragments)) for fragments in groups.to_pylist()], ALIGNED)
 
     def apply(function: Callable[..., pa.Array], kind: str, *columns: str) -> Column:
         return F.arrow_udf(function, kind).asNondeterministic()(*columns)
@@ -321,13 +321,14 @@ def aligned_tokens(docs: DataFrame, pair: TokenizerPair, part: int = PART, fan:
     cuts = long.select("row", "doc_id", F.posexplode(apply(cut, PARTS_DDL, "text")).alias("part", "p"))
     fragments = cuts.select("row", "doc_id", "part", "p.*").repartition("row", "part").select(
         "row", "doc_id", "part", apply(encode, "binary", *PART_FIELDS).alias("fragment"))
+    in_order = F.array_sort(F.collect_list(F.struct("part", "fragment"))).getField("fragment").alias("fragments")
     count = -(-(longest + 1) // part)
-    while count > 1:
-        neighbours = fragments.groupBy("row", "doc_id", F.floor(F.col("part") / fan).alias("part")).agg(
-            F.array_sort(F.collect_list(F.struct("part", "fragment"))).getField("fragment").alias("fragments"))
+    while count > fan:
+        neighbours = fragments.groupBy("row", "doc_id", F.floor(F.col("part") / fan).alias("part")).agg(in_order)
         fragments = neighbours.select("row", "doc_id", "part", apply(join_neighbours, "binary", "fragments").alias("fragment"))
         count = -(-count // fan)
-    return short.unionByName(fragments.select("doc_id", apply(finish, ALIGNED_DDL, "fragment").alias("found"))).select("doc_id", "found.*")
+    long_found = fragments.groupBy("row", "doc_id").agg(in_order).select("doc_id", apply(join_all, ALIGNED_DDL, "fragments").alias("found"))
+    return short.unionByName(long_found).select("doc_id", "found.*")
 
 
 def link_counts(aligned: DataFrame, pair: TokenizerPair) -> np.ndarray:
