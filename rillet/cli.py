@@ -25,6 +25,7 @@ JOBS = {
     "trending-words": (jobs.trending_words_job, "words whose use rose most, per window"),
     "upper-case": (jobs.upper_case_job, "upper-case every line"),
     "checked-echo": (jobs.checked_echo_job, "echo integer lines, failing on a bad one"),
+    "text-folder": (jobs.text_folder_job, "read a growing folder of text files into a table of lines"),
     "text-sink": (jobs.text_file_sink, "write every line to text files"),
     "relay": (jobs.kafka_relay_job, "relay lines to a topic and the console"),
     "fan-out": (jobs.fan_out_delivery, "deliver every line to all enabled targets"),
@@ -43,7 +44,7 @@ def _parser() -> argparse.ArgumentParser:
     options = {}
     for name, (_, help_text) in JOBS.items():
         j = options[name] = sub.add_parser(name, help=help_text)
-        j.add_argument("--source", required=True, help="folder or .parquet file of feed rows")
+        j.add_argument("--source", required=True, help="folder or .parquet file of feed rows (text-folder: folder of text files)")
         j.add_argument("--work", dest="work_dir", required=True, help="folder for checkpoint, state and outputs")
         j.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
         j.add_argument("--follow", default=None, help='keep running and look for new files this often, say "10 seconds"')

@@ -31,6 +31,7 @@ from rillet.operators.ordering import ordered_prefix
 from rillet.operators.text import rising_words, split_words
 from rillet.operators.time_windows import merge_sessions, micros, session_rows, slot_summaries
 from rillet.sources.feeds import FEED_DDL, FEED_SCHEMA, read_feed_stream, records
+from rillet.sources.text_files import LINES_DDL, read_text_folder_stream
 from rillet.streaming.ordered import OrderedWork, emitted_rows, kept_rows, run_in_order
 from rillet.streaming.runner import (batch_folder, fail_on_invalid, latest_before, latest_per_key, print_rows,
                                      read_batches, run_available, start_stream, write_batch, written_batches)
@@ -107,6 +108,20 @@ def ingest_job(spark: SparkSession, source: str, work_dir: str, max_files: int |
     return read_batches(spark, f"{work_dir}/table", FEED_DDL).drop("batch_id")
 
 
+def text_folder_job(spark: SparkSession, source: str, work_dir: str, console: bool = True, max_files: int | None = None,
+                    follow: str | None = None) -> DataFrame:
+    """Read a growing folder of plain text files into a table of lines under ``work_dir/out`` and print them.
+
+    Result: ``file, byte_offset, line`` (see ``sources.text_files``).
+    """
+    def each(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, f"{work_dir}/out", batch_id)
+        _echo(spark, f"{work_dir}/out", batch_id, LINES_DDL, lambda d: d.select("line"), console)
+
+    run_available(start_stream(read_text_folder_stream(spark, source, max_files), each, work_dir, follow=follow))
+    return read_batches(spark, f"{work_dir}/out", LINES_DDL).drop("batch_id")
+
+
 def read_text_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of a text folder, split at line feeds only (carriage returns kept)."""
     if not written_batches(spark, folder):
