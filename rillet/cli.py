@@ -13,6 +13,8 @@ and brokers are parameters.
 from __future__ import annotations
 
 import argparse
+from collections.abc import Callable
+from importlib import import_module
 
 from rillet.session import build_session
 from rillet.streaming import jobs
@@ -31,12 +33,23 @@ JOBS = {
     "fan-out": (jobs.fan_out_delivery, "deliver every line to all enabled targets"),
     "ingest": (jobs.ingest_job, "write the distinct records as a clean table"),
     "count-window": (jobs.count_window_job, "count windows over integer lines"),
+    "count-window-apply": (jobs.count_window_apply_job, "a function of your own over every full count window"),
+    "window-reduce": (jobs.window_reduce_job, "an associative function of your own over the windows of a settings table"),
     "window-sum": (jobs.window_sum_job, "tumbling or sliding sums over receive time"),
     "session-sum": (jobs.session_sum_job, "session sums over receive time"),
     "running-sum": (jobs.pair_running_sum_job, "running total of every key"),
 }
 
 
+def load_function(name: str) -> Callable:
+    """The function that ``module:name`` names; the module must be importable where the job is started."""
+    module, _, attribute = name.partition(":")
+    try:
+        return getattr(import_module(module), attribute)
+    except (ImportError, AttributeError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"no function {name!r}: {error}") from error
+
+
 def _parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="rillet", description=__doc__.splitlines()[0])
     p.add_argument("--master", default=None, help="Spark master; leave unset under spark-submit")
@@ -48,7 +61,7 @@ def _parser() -> argparse.ArgumentParser:
         j.add_argument("--work", dest="work_dir", required=True, help="folder for checkpoint, state and outputs")
         j.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
         j.add_argument("--follow", default=None, help='keep running and look for new files this often, say "10 seconds"')
-    for name in ("word-count", "count-window", "session-sum", "running-sum"):
+    for name in ("word-count", "count-window", "count-window-apply", "window-reduce", "session-sum", "running-sum"):
         options[name].add_argument("--delay-us", type=int, default=None,
                                    help="how long a running job waits for records that arrive out of order")
     options["word-totals"].add_argument("--table", dest="table_dir", required=True)
@@ -60,6 +73,11 @@ def _parser() -> argparse.ArgumentParser:
     options["fan-out"].add_argument("--targets", required=True, help="Parquet table of targets")
     options["count-window"].add_argument("--size", type=int, default=5)
     options["count-window"].add_argument("--emit", choices=sorted(jobs.COUNT_EMITS), default="sum")
+    for name in ("count-window-apply", "window-reduce"):
+        options[name].add_argument("--function", dest="fn", type=load_function, required=True, help="module:name of a function of columns")
+    options["count-window-apply"].add_argument("--size", type=int, default=5)
+    options["window-reduce"].add_argument("--settings", required=True, help="Parquet table of window settings")
+    options["window-reduce"].add_argument("--feed", choices=["number_feed", "pair_feed"], default="number_feed", help="what the lines are")
     options["window-sum"].add_argument("--size-us", type=int, default=10_000_000)
     options["window-sum"].add_argument("--slide-us", type=int, default=None)
     options["window-sum"].add_argument("--keyed", action="store_true")
@@ -72,8 +90,8 @@ def main(argv: list[str] | None = None) -> None:
     args = vars(_parser().parse_args(argv))
     spark = build_session(args.pop("master"))
     job, _ = JOBS[args.pop("job")]
-    if "targets" in args:
-        args["targets"] = spark.read.parquet(args["targets"])
+    for table in {"targets", "settings"} & set(args):
+        args[table] = spark.read.parquet(args[table])
     job(spark, **args)
 
 

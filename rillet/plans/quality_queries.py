@@ -88,23 +88,20 @@ def quarantine_split(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Dat
 
 
 def bad_line_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """``feed, seq, line, reason`` for every record that fails its feed's rule, written to a table of their own."""
-    rejected = quarantine_split(spark, data_dir)[2]
-    path = scratch_path(spark, "rejected-lines")
-    rejected.write.parquet(path)
-    return spark.read.schema(rejected.schema).parquet(path)
+    """``feed, seq, line, reason`` for every record that fails its feed's rule; the others go to parsed tables beside it."""
+    return spark.read.schema("feed string, seq long, line string, reason string").parquet(quarantine_job(spark, data_dir)["rejected"])
 
 
 def quarantine_job(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> dict[str, str]:
     """Write rejected lines to their own table and valid lines to parsed tables.
 
-    Returns the paths written (under ``out_dir``, or a fresh folder under the
-    session's checkpoint root).
+    Returns the paths written: new folders under ``out_dir``, or under a fresh
+    one in the session's checkpoint root.
     """
     out_dir = out_dir or scratch_path(spark, "quarantine")
     n_ok, p_ok, rejected = quarantine_split(spark, data_dir)
     paths = {"rejected": f"{out_dir}/rejected", "numbers": f"{out_dir}/numbers", "pairs": f"{out_dir}/pairs"}
-    rejected.write.mode("overwrite").parquet(paths["rejected"])
-    parsed_numbers(n_ok).write.mode("overwrite").parquet(paths["numbers"])
-    parsed_pairs(p_ok).write.mode("overwrite").parquet(paths["pairs"])
+    rejected.write.parquet(paths["rejected"])
+    parsed_numbers(n_ok).write.parquet(paths["numbers"])
+    parsed_pairs(p_ok).write.parquet(paths["pairs"])
     return paths

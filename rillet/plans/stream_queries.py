@@ -69,8 +69,8 @@ def checked_echo_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_window_sum_job(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
-    """``window_id, total`` per full count window; fails on an invalid line."""
-    return jobs.count_window_job(spark, _src(data_dir, "number_feed"), scratch_path(spark, "cw-sum"), size, "sum")
+    """``window_id, total`` per full count window of the clean number feed; fails on an invalid line."""
+    return jobs.count_window_job(spark, _src(data_dir, "clean_number_feed"), scratch_path(spark, "cw-sum"), size, "sum")
 
 
 def count_window_reduce_job(spark: SparkSession, data_dir: str, size: int = 5) -> DataFrame:
@@ -131,6 +131,19 @@ def count_window_apply_job(spark: SparkSession, data_dir: str, fn: Callable[[Col
     return jobs.count_window_apply_job(spark, _src(data_dir, "clean_number_feed"), scratch_path(spark, "cw-apply"), fn, size)
 
 
+def latest(earlier: Column, later: Column) -> Column:
+    """The later of two values: an associative function that depends on their order."""
+    return later
+
+
+def window_reduce_by_spec_job(spark: SparkSession, data_dir: str, fn: Callable[[Column, Column], Column] = latest) -> DataFrame:
+    """``spec_id, key, window_start, window_end, window_index, result``: ``fn`` over the values of every window of every setting."""
+    settings = read_table(spark, data_dir, "window_specs")
+    numbers, pairs = (jobs.window_reduce_job(spark, _src(data_dir, f"clean_{feed}"), scratch_path(spark, "window-reduce"), settings, fn, feed)
+                      for feed in ("number_feed", "pair_feed"))
+    return numbers.unionByName(pairs)
+
+
 def trending_words_job(spark: SparkSession, data_dir: str, length_us: int = 600 * SECOND_US, k: int = 20) -> DataFrame:
     """``window_start, rank, word, count, previous``: the words whose use rose most in each ten minutes."""
     return jobs.trending_words_job(spark, _src(data_dir, "text_feed"), scratch_path(spark, "trending"), length_us, k)
@@ -177,6 +190,39 @@ w AS (SELECT i // 5 AS window_id, i, n, first_value(n) OVER (PARTITION BY i // 5
 SELECT window_id::BIGINT AS window_id, (row_number() OVER (PARTITION BY window_id ORDER BY i) - 1)::INTEGER AS pos, n
 FROM w WHERE n > first_n"""
 
+COUNT_WINDOW_SUM_JOB_SQL = """
+WITH recs AS (SELECT * FROM clean_number_feed QUALIFY row_number() OVER (PARTITION BY seq) = 1),
+p AS (SELECT line::INTEGER AS n, row_number() OVER (ORDER BY received_at, seq) - 1 AS i FROM recs)
+SELECT (i // 5)::BIGINT AS window_id, sum(n)::BIGINT AS total FROM p GROUP BY ALL HAVING count(*) = 5"""
+
+WINDOW_REDUCE_BY_SPEC_JOB_SQL = """
+WITH lines AS (
+  SELECT 'number_feed' AS feed, seq, received_at, NULL AS key, line::INTEGER AS n
+  FROM (SELECT * FROM clean_number_feed QUALIFY row_number() OVER (PARTITION BY seq) = 1)
+  UNION ALL
+  SELECT 'pair_feed', seq, received_at, string_split(line, ',')[1], string_split(line, ',')[2]::INTEGER
+  FROM (SELECT * FROM clean_pair_feed QUALIFY row_number() OVER (PARTITION BY seq) = 1)),
+r AS (SELECT s.*, CASE WHEN s.keyed THEN l.key END AS k, l.seq, l.received_at, l.n, epoch_us(l.received_at) AS us
+      FROM lines l JOIN window_specs s ON s.feed = l.feed),
+counted AS (SELECT *, (row_number() OVER (PARTITION BY spec_id, k ORDER BY received_at, seq) - 1) // count_size AS i
+            FROM r WHERE kind = 'count'),
+timed AS (SELECT *, coalesce(slide_us, size_us) AS slide,
+                 unnest(generate_series(0, size_us // coalesce(slide_us, size_us) - 1)) AS back
+          FROM r WHERE kind IN ('tumbling', 'sliding')),
+gaps AS (SELECT *, coalesce(us - lag(us) OVER (PARTITION BY spec_id, k ORDER BY received_at, seq) > gap_us, true) AS opens
+         FROM r WHERE kind = 'session'),
+chained AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY spec_id, k ORDER BY received_at, seq) AS session FROM gaps)
+SELECT spec_id, k AS key, NULL::TIMESTAMPTZ AS window_start, NULL::TIMESTAMPTZ AS window_end, i::BIGINT AS window_index,
+       arg_max(n, (received_at, seq)) AS result
+FROM counted GROUP BY spec_id, k, i, count_size HAVING count(*) = count_size
+UNION ALL
+SELECT spec_id, k, make_timestamptz((us // slide - back) * slide), make_timestamptz((us // slide - back) * slide + size_us), NULL,
+       arg_max(n, (received_at, seq))
+FROM timed GROUP BY ALL
+UNION ALL
+SELECT spec_id, k, min(received_at), make_timestamptz(max(us) + any_value(gap_us)), NULL, arg_max(n, (received_at, seq))
+FROM chained GROUP BY spec_id, k, session"""
+
 KAFKA_RELAY_JOB_SQL = "WITH " + _TEXT_RECS + """
 SELECT seq::BIGINT AS seq, 'lines-relay' AS topic, NULL::BLOB AS key, encode(line) AS value FROM recs"""
 

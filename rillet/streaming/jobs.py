@@ -28,6 +28,7 @@ from rillet.functions.parsing import (int_error, pair_error, pair_key, parse_int
 from rillet.operators import count_windows as cw
 from rillet.operators.custom import flat_map_column, flat_map_python
 from rillet.operators.ordering import ordered_prefix
+from rillet.operators.setting_windows import PARTS_DDL, Combine, advance_windows, window_rows
 from rillet.operators.text import rising_words, split_words
 from rillet.operators.time_windows import merge_sessions, micros, session_rows, slot_summaries
 from rillet.sources.feeds import FEED_DDL, FEED_SCHEMA, read_feed_stream, records
@@ -438,22 +439,21 @@ def window_sum_job(spark: SparkSession, source: str, work_dir: str, size_us: int
     Result: ``[key,] window_start, window_end, total``.
     """
     recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
-    bad = F.raise_error(F.concat(F.lit("invalid line at seq "), F.col("seq").cast("string")))
-    if keyed:
-        parsed = recs.select("received_at", pair_key(F.col("line")).alias("key"),
-                             F.coalesce(parse_pair_value(F.col("line")), bad.cast("int")).alias("n"))
-    else:
-        parsed = recs.select("received_at", F.coalesce(parse_int(F.col("line")), bad.cast("int")).alias("n"))
+    parsed = (_pairs_or_problem if keyed else _numbers_or_problem)(recs)
+    first_invalid = F.min(F.when(F.col("problem").isNotNull(), F.struct("received_at", "seq", "problem"))).alias("invalid")
     by = ["key"] if keyed else []
     w = (F.window("received_at", micros(size_us)) if not slide_us or slide_us == size_us
          else F.window("received_at", micros(size_us), micros(slide_us)))
-    sums = (parsed.groupBy(*by, w.alias("_w")).agg(F.sum(F.col("n").cast("long")).alias("total"))
+    sums = (parsed.groupBy(*by, w.alias("_w")).agg(F.sum(F.col("n").cast("long")).alias("total"), first_invalid)
                   .select(*by, F.col("_w.start").alias("window_start"), F.col("_w.end").alias("window_end"),
-                          "total"))
+                          "total", "invalid"))
     schema = ("key string, " if keyed else "") + "window_start timestamp, window_end timestamp, total long"
+    invalid = "invalid struct<received_at: timestamp, seq: long, problem: string>"
 
     def each(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, f"{work_dir}/out", batch_id)
+        written = spark.read.schema(invalid).parquet(batch_folder(f"{work_dir}/out", batch_id))
+        fail_on_invalid(written.where("invalid is not null").select("invalid.*"), "problem")
         _echo(spark, f"{work_dir}/out", batch_id, schema, None, console)
 
     run_available(start_stream(sums, each, work_dir, mode="update", follow=follow))
@@ -497,6 +497,40 @@ def session_sum_job(spark: SparkSession, source: str, work_dir: str, gap_us: int
     return session_rows(closed.unionByName(kept_rows(spark, work_dir, work)), gap_us, by)
 
 
+# ---------------------------------------------------------------- windows of many settings
+
+def window_reduce_job(spark: SparkSession, source: str, work_dir: str, settings: DataFrame, fn: Combine, feed: str = "number_feed",
+                      console: bool = True, max_files: int | None = None, follow: str | None = None,
+                      delay_us: int | None = None) -> DataFrame:
+    """Combine each window's values with ``fn`` in arrival order, for every row of ``settings`` that names the ``feed``.
+
+    ``source`` has integer lines for ``number_feed``, pair lines for
+    ``pair_feed``.  ``fn`` must be associative; it gets the running value first.
+    An invalid line fails the job, naming its seq.  Between steps only parts of
+    unfinished windows are kept.
+    Result: ``spec_id, key, window_start, window_end, window_index, result``.
+    """
+    chosen = [row.asDict() for row in settings.where(F.col("feed") == feed).collect()]
+    if not chosen:
+        raise ValueError(f"no setting names the feed {feed!r}")
+    recs = _records(spark, source, "seq", "received_at", "line", max_files=max_files)
+    received = _pairs_or_problem(recs) if feed == "pair_feed" else _numbers_or_problem(recs).withColumn("key", F.lit(""))
+
+    def emit(values, kept, before, now):
+        return advance_windows(values, chosen, fn, kept, before.last_us, now.last_us)
+
+    def keep(values, kept, before, now, emitted):
+        return emitted.where("state != 'closed'")
+
+    def show(rows):
+        return window_rows(rows.where("state = 'closed'" if follow else "state != 'part'"))
+
+    work = OrderedWork(PARTS_DDL, PARTS_DDL, emit, keep)
+    run_in_order(spark, received, work_dir, work, show if console else None, follow, delay_us)
+    return window_rows(emitted_rows(spark, work_dir, work).where("state = 'closed'").unionByName(
+        kept_rows(spark, work_dir, work).where("state = 'open'")))
+
+
 # ---------------------------------------------------------------- keyed running sums
 
 def pair_running_sum_job(spark: SparkSession, source: str, work_dir: str, console: bool = True,

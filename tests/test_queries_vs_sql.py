@@ -34,7 +34,8 @@ CASES = [
     (tq.word_count_running, sq.WORD_COUNT_JOB_SQL), (sq.word_count_job, sq.WORD_COUNT_JOB_SQL),
     (sq.pair_running_sum_stream, pq.PAIR_RUNNING_SUM_SQL), (sq.ingest_line_feed_stream, qq.INGEST_LINE_FEED_SQL),
     (qq.sender_health_report, qq.SENDER_HEALTH_REPORT_SQL), (sq.trending_words_job, sq.TRENDING_WORDS_JOB_SQL),
-    (sq.count_window_apply_job, sq.COUNT_WINDOW_APPLY_JOB_SQL),
+    (sq.count_window_apply_job, sq.COUNT_WINDOW_APPLY_JOB_SQL), (sq.count_window_sum_job, sq.COUNT_WINDOW_SUM_JOB_SQL),
+    (sq.window_reduce_by_spec_job, sq.WINDOW_REDUCE_BY_SPEC_JOB_SQL),
 ]
 
 
