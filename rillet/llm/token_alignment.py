@@ -291,7 +291,8 @@ def aligned_tokens(docs: DataFrame, pair: TokenizerPair, part: int = PART, fan:
         return {"n_a": groups.n_a, "n_b": groups.n_b, "groups": groups.text[:-1].decode(), "links": pair.places(groups).to_numpy()}
 
     def whole(texts: pa.Array) -> pa.Array:
-        return pair.whole_texts(texts.to_pylist())
+        listed = texts.to_pylist()  # a few at a time, as tokens take much more memory than their text
+        return pa.concat_arrays([pair.whole_texts(listed[i:i + 64]) for i in range(0, max(1, len(listed)), 64)])
 
     def cut(texts: pa.Array) -> pa.Array:
         return pa.array([[dict(zip(PART_FIELDS, found)) for found in parts(text, pair, part)] for text in texts.to_pylist()], pa.list_(TEXT_PART))
