@@ -37,6 +37,7 @@ JOBS = {
     "window-reduce": (jobs.window_reduce_job, "an associative function of your own over the windows of a settings table"),
     "window-sum": (jobs.window_sum_job, "tumbling or sliding sums over receive time"),
     "session-sum": (jobs.session_sum_job, "session sums over receive time"),
+    "session-changes": (jobs.session_changes_job, "event-time sessions as a log of changes, right for late lines"),
     "running-sum": (jobs.pair_running_sum_job, "running total of every key"),
 }
 
@@ -61,7 +62,7 @@ def _parser() -> argparse.ArgumentParser:
         j.add_argument("--work", dest="work_dir", required=True, help="folder for checkpoint, state and outputs")
         j.add_argument("--max-files", type=int, default=None, help="files per micro-batch")
         j.add_argument("--follow", default=None, help='keep running and look for new files this often, say "10 seconds"')
-    for name in ("word-count", "count-window", "count-window-apply", "window-reduce", "session-sum", "running-sum"):
+    for name in ("word-count", "count-window", "count-window-apply", "window-reduce", "session-sum", "session-changes", "running-sum"):
         options[name].add_argument("--delay-us", type=int, default=None,
                                    help="how long a running job waits for records that arrive out of order")
     options["word-totals"].add_argument("--table", dest="table_dir", required=True)
@@ -82,6 +83,8 @@ def _parser() -> argparse.ArgumentParser:
     options["window-sum"].add_argument("--slide-us", type=int, default=None)
     options["window-sum"].add_argument("--keyed", action="store_true")
     options["session-sum"].add_argument("--gap-us", type=int, default=10_000_000)
+    options["session-changes"].add_argument("--gap-us", type=int, default=10_000_000)
+    options["session-changes"].add_argument("--interval-us", type=int, default=60_000_000)
     options["session-sum"].add_argument("--keyed", action="store_true")
     return p
 

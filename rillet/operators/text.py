@@ -59,3 +59,20 @@ def rising_words(counts: DataFrame, length_us: int, k: int) -> DataFrame:
     by_rise = Window.partitionBy("window_start").orderBy(F.desc(F.col("count") - F.col("previous")), "word")
     return (paired.where(F.col("count") > F.col("previous")).withColumn("rank", F.row_number().over(by_rise))
                   .where(F.col("rank") <= int(k)).select("window_start", "rank", "word", "count", "previous"))
+
+
+def word_associations(lines: DataFrame) -> DataFrame:
+    """Every two neighbouring words of ``line``: ``first_word, second_word, count, lift``.
+
+    ``lift`` is how many times more often they occur together than if words
+    followed each other by chance.  Pairs are counted before they are joined
+    with their words' counts, so a common word is a matter of its distinct partners.
+    """
+    found = lines.select(words(F.col("line")).alias("w")).where(F.size("w") > 1)
+    neighbours = F.transform(F.slice("w", 2, F.size("w")), lambda word, i: F.struct(F.get("w", i).alias("first_word"), word.alias("second_word")))
+    counted = found.select(F.inline(neighbours)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
+    firsts = counted.groupBy("first_word").agg(F.sum("count").alias("f"))
+    seconds = counted.groupBy("second_word").agg(F.sum("count").alias("s"))
+    total = firsts.agg(F.sum("f")).scalar()
+    lift = F.col("count").cast("double") * total / (F.col("f").cast("double") * F.col("s"))
+    return counted.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "count", lift.alias("lift"))

@@ -144,6 +144,11 @@ def window_reduce_by_spec_job(spark: SparkSession, data_dir: str, fn: Callable[[
     return numbers.unionByName(pairs)
 
 
+def session_corrections_job(spark: SparkSession, data_dir: str, gap_us: int = 10 * SECOND_US, interval_us: int = 60 * SECOND_US) -> DataFrame:
+    """``published_at, change, key, window_start, window_end, total``: the sessions that each minute's lines withdraw and add."""
+    return jobs.session_changes_job(spark, _src(data_dir, "clean_pair_feed"), scratch_path(spark, "session-changes"), gap_us, interval_us)
+
+
 def trending_words_job(spark: SparkSession, data_dir: str, length_us: int = 600 * SECOND_US, k: int = 20) -> DataFrame:
     """``window_start, rank, word, count, previous``: the words whose use rose most in each ten minutes."""
     return jobs.trending_words_job(spark, _src(data_dir, "text_feed"), scratch_path(spark, "trending"), length_us, k)
@@ -223,6 +228,20 @@ UNION ALL
 SELECT spec_id, k, min(received_at), make_timestamptz(max(us) + any_value(gap_us)), NULL, arg_max(n, (received_at, seq))
 FROM chained GROUP BY spec_id, k, session"""
 
+SESSION_CORRECTIONS_JOB_SQL = """
+WITH r AS (SELECT string_split(line, ',')[1] AS key, string_split(line, ',')[2]::INTEGER AS n, epoch_us(sent_at) AS s, epoch_us(received_at) AS a
+           FROM (SELECT * FROM clean_pair_feed QUALIFY row_number() OVER (PARTITION BY seq) = 1) WHERE sent_at IS NOT NULL),
+t AS (SELECT unnest(generate_series(min(a) // 60000000 + 1, max(a) // 60000000 + 1)) * 60000000 AS t FROM r),
+g AS (SELECT t, key, s, n, coalesce(s - lag(s) OVER (PARTITION BY t, key ORDER BY s, a) > 10000000, true) AS opens FROM r JOIN t ON a < t),
+c AS (SELECT *, sum(opens::INTEGER) OVER (PARTITION BY t, key ORDER BY s RANGE UNBOUNDED PRECEDING) AS i FROM g),
+held AS (SELECT t, key, min(s) AS f, max(s) AS l, sum(n)::BIGINT AS total FROM c GROUP BY t, key, i),
+changes AS (
+  SELECT 'add' AS change, * FROM (SELECT * FROM held EXCEPT SELECT t + 60000000, key, f, l, total FROM held)
+  UNION ALL
+  SELECT 'withdraw', * FROM (SELECT t + 60000000 AS t, key, f, l, total FROM held WHERE t < (SELECT max(t) FROM t) EXCEPT SELECT * FROM held))
+SELECT make_timestamptz(t) AS published_at, change, key, make_timestamptz(f) AS window_start, make_timestamptz(l + 10000000) AS window_end, total
+FROM changes"""
+
 KAFKA_RELAY_JOB_SQL = "WITH " + _TEXT_RECS + """
 SELECT seq::BIGINT AS seq, 'lines-relay' AS topic, NULL::BLOB AS key, encode(line) AS value FROM recs"""
 

@@ -133,3 +133,17 @@ def word_count_running(spark: SparkSession, data_dir: str) -> DataFrame:
     numbered = ordered_prefix(occ, order=("received_at", "seq", "pos"), by=["word"], pos_col="_k",
                               cut_from=arrival_times(spark, data_dir, "text_feed"))
     return numbered.select("seq", "pos", "word", (F.col("_k") + 1).alias("count"))
+
+
+WORD_ASSOCIATIONS_SQL = "WITH " + WORDS_CTE + """,
+pairs AS (SELECT a.word AS first_word, b.word AS second_word, count(*) AS count
+          FROM words a JOIN words b ON b.seq = a.seq AND b.pos = a.pos + 1 GROUP BY ALL)
+SELECT first_word, second_word, count::BIGINT AS count,
+       count::DOUBLE * (sum(count) OVER ())::DOUBLE
+       / ((sum(count) OVER (PARTITION BY first_word))::DOUBLE * (sum(count) OVER (PARTITION BY second_word))::DOUBLE) AS lift
+FROM pairs"""
+
+
+def word_associations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``first_word, second_word, count, lift``: how much more often two words are neighbours than by chance."""
+    return text.word_associations(text_records(spark, data_dir))

@@ -28,6 +28,7 @@ from rillet.functions.parsing import (int_error, pair_error, pair_key, parse_int
 from rillet.operators import count_windows as cw
 from rillet.operators.custom import flat_map_column, flat_map_python
 from rillet.operators.ordering import ordered_prefix
+from rillet.operators.session_changes import CHANGES_DDL, change_rows, change_sessions
 from rillet.operators.setting_windows import PARTS_DDL, Combine, advance_windows, window_rows
 from rillet.operators.text import rising_words, split_words
 from rillet.operators.time_windows import merge_sessions, micros, session_rows, slot_summaries
@@ -497,6 +498,36 @@ def session_sum_job(spark: SparkSession, source: str, work_dir: str, gap_us: int
     return session_rows(closed.unionByName(kept_rows(spark, work_dir, work)), gap_us, by)
 
 
+def session_changes_job(spark: SparkSession, source: str, work_dir: str, gap_us: int = 10_000_000, interval_us: int = 60_000_000,
+                        console: bool = True, max_files: int | None = None, follow: str | None = None,
+                        delay_us: int | None = None) -> DataFrame:
+    """Keep each key's sessions of ``sent_at`` right when lines arrive late, as a log of changes.
+
+    At the end of every interval of ``received_at``, sessions that are no longer
+    right are withdrawn and new ones added.  Lines without ``sent_at`` are left
+    out; an invalid line fails the job, naming its seq.  An interval that is not
+    over yet is part of the result as far as it has come.
+    Result: ``published_at, change, key, window_start, window_end, total``.
+    """
+    recs = _records(spark, source, "seq", "received_at", "sent_at", "line", max_files=max_files)
+    parsed = recs.select("seq", "received_at", "sent_at", pair_key(F.col("line")).alias("key"),
+                         parse_pair_value(F.col("line")).alias("n"), pair_error(F.col("line")).alias("problem"))
+
+    def emit(values, kept, before, now):
+        return change_sessions(values, gap_us, interval_us, kept, now.last_us)
+
+    def keep(values, kept, before, now, emitted):
+        return emitted.where("state != 'final'")
+
+    def show(rows):
+        return change_rows(rows.where("state = 'final'" if follow else "state in ('final', 'so far')"), gap_us)
+
+    work = OrderedWork(CHANGES_DDL, CHANGES_DDL, emit, keep)
+    run_in_order(spark, parsed, work_dir, work, show if console else None, follow, delay_us)
+    return change_rows(emitted_rows(spark, work_dir, work).where("state = 'final'").unionByName(
+        kept_rows(spark, work_dir, work).where("state = 'so far'")), gap_us)
+
+
 # ---------------------------------------------------------------- windows of many settings
 
 def window_reduce_job(spark: SparkSession, source: str, work_dir: str, settings: DataFrame, fn: Combine, feed: str = "number_feed",

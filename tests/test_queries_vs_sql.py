@@ -12,7 +12,7 @@ from rillet.plans import text_queries as tq
 CASES = [
     (tq.word_count, tq.WORD_COUNT_SQL), (tq.split_words, tq.SPLIT_WORDS_SQL),
     (tq.windowed_word_count, tq.WINDOWED_WORD_COUNT_SQL), (tq.sliding_word_count, tq.SLIDING_WORD_COUNT_SQL),
-    (tq.udtf_flat_map_lines, tq.UDTF_FLAT_MAP_LINES_SQL),
+    (tq.word_associations, tq.WORD_ASSOCIATIONS_SQL), (tq.udtf_flat_map_lines, tq.UDTF_FLAT_MAP_LINES_SQL),
     (nq.parse_int_lines, nq.PARSE_INT_LINES_SQL), (nq.threshold_filter_job, nq.THRESHOLD_FILTER_JOB_SQL),
     (nq.count_window_assign, nq.COUNT_WINDOW_ASSIGN_SQL), (nq.count_window_sum, nq.COUNT_WINDOW_SUM_SQL),
     (nq.count_window_reduce, nq.COUNT_WINDOW_REDUCE_SQL),
@@ -35,7 +35,7 @@ CASES = [
     (sq.pair_running_sum_stream, pq.PAIR_RUNNING_SUM_SQL), (sq.ingest_line_feed_stream, qq.INGEST_LINE_FEED_SQL),
     (qq.sender_health_report, qq.SENDER_HEALTH_REPORT_SQL), (sq.trending_words_job, sq.TRENDING_WORDS_JOB_SQL),
     (sq.count_window_apply_job, sq.COUNT_WINDOW_APPLY_JOB_SQL), (sq.count_window_sum_job, sq.COUNT_WINDOW_SUM_JOB_SQL),
-    (sq.window_reduce_by_spec_job, sq.WINDOW_REDUCE_BY_SPEC_JOB_SQL),
+    (sq.window_reduce_by_spec_job, sq.WINDOW_REDUCE_BY_SPEC_JOB_SQL), (sq.session_corrections_job, sq.SESSION_CORRECTIONS_JOB_SQL),
 ]
 
 
