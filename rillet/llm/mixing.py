@@ -132,7 +132,8 @@ def mix_sources(docs: DataFrame, *columns: str, weights: tuple[float, ...] = WEI
                 yield pd.DataFrame({"number": number.astype(np.int32), "block": block, "shard": shard})
 
     dealt = spark.range(shards).mapInPandas(deal, "number int, block bigint, shard bigint")
-    places = uses.join(dealt, ["number", "block"]).select(
+    # There are more blocks the larger the corpus is, so both sides are shuffled whatever their estimated size.
+    places = uses.join(dealt.hint("merge"), ["number", "block"]).select(
         "row_id", "copy", "words", "shard", F.xxhash64(F.lit(seed + 1), "row_id", "copy").alias("place"))
     return Mix(known.select("doc", "row_id", "size", "source_size", "target"), places)
 
