@@ -2,9 +2,8 @@
 
 Windows are aligned to the Unix epoch and half-open ``[start, end)``; empty
 windows produce nothing.  Tumbling and sliding windows use Spark's ``window``
-(one ``Expand`` copy per covering window, then a partial and a final
-aggregate), so a hot key or a busy window is combined map-side before the
-shuffle.
+with a partial and a final aggregate, so a hot key or a busy window is combined
+map-side before the shuffle.
 
 Sessions close after more than ``gap`` without a record (records exactly one
 gap apart share a session); a session ends one gap after its last record.
@@ -17,6 +16,7 @@ order, which keeps a hot key from dragging all its rows through one sort.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -44,7 +44,15 @@ def window_aggregate(df: DataFrame, ts_col: str, size_us: int, slide_us: int | N
 
 def window_sum(df: DataFrame, ts_col: str, size_us: int, slide_us: int | None = None,
                by: Sequence[str] = (), value_col: str = "n", out: str = "total") -> DataFrame:
-    """64-bit sum per window (and key)."""
+    """64-bit sum per window (and key).
+
+    For sliding windows, records are first summed up in panes that no window
+    cuts, so a record is not copied for every window that covers it.
+    """
+    if slide_us is not None and slide_us != size_us:
+        pane_sum = F.sum(F.col(value_col).cast("long")).alias(out)
+        panes = window_aggregate(df, ts_col, math.gcd(int(size_us), int(slide_us)), None, by, [pane_sum])
+        return window_aggregate(panes, "window_start", size_us, slide_us, by, [F.sum(out).alias(out)])
     return window_aggregate(df, ts_col, size_us, slide_us, by,
                             [F.sum(F.col(value_col).cast("long")).alias(out)])
 

@@ -134,3 +134,12 @@ def test_late_rows_against_brute_force(spark):
             want[i] = m - s_us
         m = s_us if m is None else max(m, s_us)
     assert got == want
+
+
+def test_wide_windows_that_slide_by_little(spark):
+    times = [3.5, 3.5, 10, 71, 3600, 3603.4]
+    rows = parsed_numbers(records(feed(spark, ["1", "2", "4", "8", "16", "32"], times)))
+    found = {(r.s, r.total) for r in window_sum(rows, "received_at", 600 * S, 7 * S).selectExpr("unix_micros(window_start) s", "total").collect()}
+    values = list(zip(times, [1, 2, 4, 8, 16, 32]))
+    sums = {(7 * S * i, sum(n for t, n in values if 7 * i <= t < 7 * i + 600)) for i in range(-100, 600)}
+    assert found == {(start, total) for start, total in sums if total}
