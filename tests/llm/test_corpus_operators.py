@@ -1,6 +1,7 @@
 """Corpus operators on small made-up rows: exact results, odd input, held-out accuracy."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -184,6 +185,19 @@ def test_partitions_do_not_change_shingle_weights(spark):
     assert common_shingles(table) == common_shingles(table.coalesce(1)) == {}
 
 
+def test_holders_of_common_shingles_are_counted_in_all_documents(spark):
+    """Each made-up text is there twice, once with a notice at its end; the notice is in half of all documents."""
+    notice = "all rights to this invented notice stay with nobody"
+    texts = [text for i in range(100, 130) for text in (prose(i, 150), f"{prose(i, 150)} {notice}")] + [None, ""]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    held = {(found[0], shingle) for found in (shingles(text)[0].view(np.int64).tolist() for text in texts) for shingle in found}
+    holders = Counter(shingle for _, shingle in held)
+    want = {s: np.log(len(texts) / n) / np.log(10) for s, n in holders.items() if n >= 0.1 * len(texts)}
+    assert len(want) == 5
+    for parts in (1, 7, 62):
+        assert common_shingles(table.repartition(parts)) == pytest.approx(want)
+
+
 def test_large_groups_meet_in_blocks(spark):
     base = prose(7, 300).split()
     rows = [(i, " ".join(base[:i * 5] + [f"new{i}"] + base[i * 5 + 1:])) for i in range(40)]
