@@ -3,24 +3,30 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from rillet.operators.ordering import BUCKET, range_buckets
 
+#: Record numbers that one task counts, in about 100 bytes each.
+ROWS_PER_TASK = 1_000_000
+
 
 def duplicate_deliveries(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """``feed, seq, copies`` for every ``seq`` stored more than once in a feed.
 
-    Only ``seq`` enters the shuffle, and partial counts are combined map-side.
+    Only ``seq`` enters the shuffle.  Nearly every number occurs once, so a task
+    has to remember nearly all that it reads: larger feeds are dealt to more
+    tasks, not to larger ones.
     """
-    parts = [df.select(F.lit(name).alias("feed"), "seq") for name, df in feeds.items()]
-    allseq = parts[0]
-    for p in parts[1:]:
-        allseq = allseq.unionByName(p)
-    return (allseq.groupBy("feed", "seq").agg(F.count(F.lit(1)).alias("copies"))
-                  .where(F.col("copies") > 1))
+    def repeated(name: str, feed: DataFrame) -> DataFrame:
+        tasks = feed.count() // ROWS_PER_TASK + 1
+        counts = feed.select("seq").repartition(tasks, "seq").groupBy("seq").agg(F.count(F.lit(1)).alias("copies"))
+        return counts.where(F.col("copies") > 1).select(F.lit(name).alias("feed"), "seq", "copies")
+
+    return reduce(DataFrame.unionByName, [repeated(name, feed) for name, feed in feeds.items()])
 
 
 def split_by_rule(records: DataFrame, error: Column) -> tuple[DataFrame, DataFrame]:
