@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from feeds import LIVE, feed, write_feed_files
 from oracle import spark_rows
+from rillet.plans.specs import window_sums_by_spec
 from rillet.streaming.jobs import window_reduce_job
 
 S = 1_000_000
@@ -23,10 +24,10 @@ SETTINGS = [
 FUNCTIONS = {"latest": (lambda a, b: b, lambda a, b: b), "largest": (F.greatest, max)}
 
 
-def walked(numbers, pairs, g):
+def walked(numbers, pairs, g, settings=SETTINGS):
     """``numbers`` and ``pairs`` are ``(us, key, n)`` in arrival order."""
     found = Counter()
-    for spec_id, kind, keyed, size, slide, gap, count, name in SETTINGS:
+    for spec_id, kind, keyed, size, slide, gap, count, name in settings:
         groups = {}
         for us, key, n in numbers if name == "number_feed" else pairs:
             groups.setdefault(key if keyed else None, []).append((us, n))
@@ -82,3 +83,17 @@ def test_an_invalid_line_is_named(spark, tmp_dir):
     write_feed_files(spark, feed(spark, ["1", "x", "2", "y"], base=LIVE), f"{tmp_dir}/in", [(0, 4)])
     with pytest.raises(Exception, match="invalid line at seq 1"):
         window_reduce_job(spark, f"{tmp_dir}/in", f"{tmp_dir}/work", spark.createDataFrame(SETTINGS, SCHEMA), lambda a, b: b)
+
+
+def test_sums_of_all_settings_share_one_reading_of_the_feeds(spark, tmp_dir):
+    rng = random.Random(9)
+    times = sorted(round(rng.uniform(0, 400), 1) for _ in range(150)) + [400, 410, 420.5, 433]
+    values, keys = [rng.randint(-2 ** 31, 2 ** 31 - 1) for _ in times], [rng.choice(["a", "b", ""]) for _ in times]
+    settings = [s for s in SETTINGS if s[0] != 10] + [(11, "count", False, None, None, None, 20, "number_feed"), (12, "count", True, None, None, None, 2, "pair_feed")]
+    feed(spark, [*map(str, values), "x"], [*times, 9.0], copies=[4, 7], base=LIVE).write.parquet(f"{tmp_dir}/number_feed.parquet")
+    feed(spark, [*(f"{k},{n}" for k, n in zip(keys, values)), "a"], [*times, 9.0], copies=[4], base=LIVE).write.parquet(f"{tmp_dir}/pair_feed.parquet")
+    spark.createDataFrame(settings, SCHEMA).write.parquet(f"{tmp_dir}/window_specs.parquet")
+    found = window_sums_by_spec(spark, tmp_dir)
+    records = [(LIVE_US + round(t * S), k, n) for t, k, n in zip(times, keys, values)]
+    assert spark_rows(found) == walked(records, records, lambda a, b: a + b, settings)
+    assert found.inputFiles() and not any("_feed.parquet" in path for path in found.inputFiles())
