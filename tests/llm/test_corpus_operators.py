@@ -198,6 +198,14 @@ def test_holders_of_common_shingles_are_counted_in_all_documents(spark):
         assert common_shingles(table.repartition(parts)) == pytest.approx(want)
 
 
+def test_pipeline_finds_copies_that_differ_by_a_common_notice(spark):
+    """Each made-up text is there without and with a notice, which is too long to pass as a small change."""
+    texts = [text for i in range(100, 130) for text in (prose(i, 150), f"{prose(i, 150)} {prose(99, 45)}")]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, table, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 60, 2))
+
+
 def test_large_groups_meet_in_blocks(spark):
     base = prose(7, 300).split()
     rows = [(i, " ".join(base[:i * 5] + [f"new{i}"] + base[i * 5 + 1:])) for i in range(40)]
