@@ -13,7 +13,7 @@ from rillet.llm import embedding_neighbours, packing
 from rillet.llm.embedding_neighbours import linked_embeddings
 from rillet.llm.language import language_of, learn_profiles
 from rillet.llm.mixing import mix_sources, mixed_documents, shard_blocks, target_words, words_taken
-from rillet.llm.near_duplicates import common_shingles, near_duplicate_classes, shingles, similar_pairs, spanning_links, without_near_duplicates
+from rillet.llm.near_duplicates import common_shingles, holding_families, near_duplicate_classes, shingles, similar_pairs, spanning_links, without_near_duplicates
 from rillet.llm.quality_rules import judge_quality
 from rillet.llm.repeated_passages import remove_repeats, without_repeats
 from rillet.llm.rule_ensemble import classify_quality
@@ -198,6 +198,20 @@ def test_holders_of_common_shingles_are_counted_in_all_documents(spark):
         assert common_shingles(table.repartition(parts)) == pytest.approx(want)
 
 
+def test_common_wording_is_sent_once_per_family(spark):
+    """Made-up near copies and unrelated texts, all with one notice: rows follow the documents, not the shingles they share."""
+    texts = [f"{prose(100 + max(0, i - 20), 80)} {prose(99, 45)} end{i}" for i in range(40)]
+    found = [shingles(text)[0] for text in texts]
+    candidates = np.unique(np.concatenate(found))
+    want = {}
+    for held in found:
+        want.setdefault(int(held[:1].view(np.int64)[0]), set()).update(np.searchsorted(candidates, held).tolist())
+    table = spark.createDataFrame([(text,) for text in [*texts, None, ""]], "text string")
+    for parts in (1, 9):
+        rows = holding_families(table.repartition(parts), candidates).collect()
+        assert len(rows) == len(want) <= len(texts) and {r.family: r.places for r in rows} == {f: sorted(p) for f, p in want.items()}
+
+
 def test_pipeline_finds_copies_that_differ_by_a_common_notice(spark):
     """Each made-up text is there without and with a notice, which is too long to pass as a small change."""
     texts = [text for i in range(100, 130) for text in (prose(i, 150), f"{prose(i, 150)} {prose(99, 45)}")]
