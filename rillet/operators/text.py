@@ -67,12 +67,13 @@ def word_associations(lines: DataFrame) -> DataFrame:
     ``lift`` is how many times more often they occur together than if words
     followed each other by chance.  Pairs are counted before they are joined
     with their words' counts, so a common word is a matter of its distinct partners.
+    The words' counts come from the lines, which are shorter than their lists of pairs.
     """
     found = lines.select(words(F.col("line")).alias("w")).where(F.size("w") > 1)
     neighbours = F.transform(F.slice("w", 2, F.size("w")), lambda word, i: F.struct(F.get("w", i).alias("first_word"), word.alias("second_word")))
     counted = found.select(F.inline(neighbours)).groupBy("first_word", "second_word").agg(F.count(F.lit(1)).alias("count"))
-    firsts = counted.groupBy("first_word").agg(F.sum("count").alias("f"))
-    seconds = counted.groupBy("second_word").agg(F.sum("count").alias("s"))
-    total = firsts.agg(F.sum("f")).scalar()
+    firsts = found.select(F.explode(F.slice("w", 1, F.size("w") - 1)).alias("first_word")).groupBy("first_word").agg(F.count(F.lit(1)).alias("f"))
+    seconds = found.select(F.explode(F.slice("w", 2, F.size("w"))).alias("second_word")).groupBy("second_word").agg(F.count(F.lit(1)).alias("s"))
+    total = found.agg(F.sum(F.size("w") - 1)).scalar()
     lift = F.col("count").cast("double") * total / (F.col("f").cast("double") * F.col("s"))
     return counted.join(firsts, "first_word").join(seconds, "second_word").select("first_word", "second_word", "count", lift.alias("lift"))
