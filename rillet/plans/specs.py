@@ -5,7 +5,8 @@ is read once on the driver.  Each feed is de-duplicated and parsed for all of
 its settings together:
 
 * time windows and sessions start from sums per key and *slot*, whose width
-  divides every length, slide and gap, so that no window cuts a slot;
+  divides every length, slide and gap, so that no window cuts a slot.  They are
+  joined to wider slots once for all settings that can do with those;
 * count windows start from sums of as many neighbours as divide every size.
 
 These sums are stored; each setting adds them up to its own windows.
@@ -38,13 +39,25 @@ def _stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def _time_sums(slots: DataFrame, spec: dict, by: Sequence[str]) -> DataFrame:
-    """Windows or sessions of one setting: ``*by, window_start, window_end, total``."""
+def _time_sums(slots: DataFrame, width_us: int, spec: dict, by: Sequence[str]) -> DataFrame:
+    """Windows or sessions of one setting from slots of ``width_us``: ``*by, window_start, window_end, total``."""
     if spec["kind"] == "session":
         gap = int(spec["gap_us"])
-        return session_rows(merge_sessions(wider_slots(slots, gap, by), gap, by), gap, by)
+        return session_rows(merge_sessions(slots, gap, by), gap, by)
     sums = slots.select(*by, F.timestamp_micros("_first").alias("at"), F.col("_sum").alias("n"))
-    return window_sum(sums, "at", int(spec["size_us"]), int(spec["slide_us"]) if spec["kind"] == "sliding" else None, by=by)
+    slide = int(spec["slide_us"]) if spec["kind"] == "sliding" else None
+    return window_sum(sums, "at", int(spec["size_us"]), slide, by=by, summed_us=width_us)
+
+
+def _all_time_sums(values: DataFrame, specs: Sequence[dict]) -> list[tuple[dict, DataFrame]]:
+    """Each setting with its windows or sessions.  Settings that need slots of the same width share them."""
+    finest = (tuple(c for c in values.columns if c == "key"), slot_width(specs))
+    slots = {finest: _stored(slot_summaries(values, "received_at", finest[1], finest[0]).drop("_cnt", "_min", "_max"), "slots")}
+    needed = [(("key",) if spec["keyed"] else (), slot_width([spec])) for spec in specs]
+    for by, width in set(needed) - {finest}:
+        wider = wider_slots(slots[finest], width, by)
+        slots[by, width] = _stored(wider, "slots") if needed.count((by, width)) > 1 else wider
+    return [(spec, _time_sums(slots[by, width], width, spec, by)) for spec, (by, width) in zip(specs, needed)]
 
 
 def _count_parts(values: DataFrame, size: int, by: Sequence[str], cut_from: DataFrame | None) -> DataFrame:
@@ -65,9 +78,10 @@ def feed_sums(values: DataFrame, specs: Sequence[dict], cut_from: DataFrame | No
     """Window sums of each setting over the parsed values of one feed (``key`` present when keyed)."""
     found = []
     timed = [spec for spec in specs if spec["kind"] != "count"]
+    if timed and len(timed) < len(specs):
+        values = _stored(values, "values")  # both kinds of windows start from them
     if timed:
-        slots = _stored(slot_summaries(values, "received_at", slot_width(timed), [c for c in values.columns if c == "key"]), "slots")
-        found += [(spec, _time_sums(slots, spec, ["key"] if spec["keyed"] else [])) for spec in timed]
+        found += _all_time_sums(values, timed)
     for by in ([], ["key"]):
         sizes = {spec["spec_id"]: int(spec["count_size"]) for spec in specs if spec["kind"] == "count" and bool(spec["keyed"]) == bool(by)}
         if not sizes:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from feeds import LIVE, feed, write_feed_files
 from oracle import spark_rows
-from rillet.plans.specs import window_sums_by_spec
+from rillet.plans.specs import feed_sums, window_sums_by_spec
 from rillet.streaming.jobs import window_reduce_job
 
 S = 1_000_000
@@ -97,3 +97,16 @@ def test_sums_of_all_settings_share_one_reading_of_the_feeds(spark, tmp_dir):
     records = [(LIVE_US + round(t * S), k, n) for t, k, n in zip(times, keys, values)]
     assert spark_rows(found) == walked(records, records, lambda a, b: a + b, settings)
     assert found.inputFiles() and not any("_feed.parquet" in path for path in found.inputFiles())
+
+
+def test_settings_take_stored_sums_that_fit_as_they_are(spark):
+    values = spark.createDataFrame([("a", 3, 1), ("a", 14, 2), (None, 5, 4), (None, 6, 4)], "key string, s long, n int").select(
+        "key", F.timestamp_seconds("s").alias("received_at"), "n")
+    names = dict.fromkeys(NAMES)
+    tumbling, sliding = feed_sums(values, [names | {"spec_id": 1, "kind": "tumbling", "keyed": True, "size_us": 10 * S},
+                                           names | {"spec_id": 2, "kind": "sliding", "keyed": True, "size_us": 20 * S, "slide_us": 10 * S}])
+    assert spark_rows(tumbling) == Counter({(1, "a", 0, 10 * S, None, 1): 1, (1, "a", 10 * S, 20 * S, None, 2): 1, (1, None, 0, 10 * S, None, 8): 1})
+    assert spark_rows(sliding) == Counter({(2, "a", -10 * S, 10 * S, None, 1): 1, (2, "a", 0, 20 * S, None, 3): 1, (2, "a", 10 * S, 30 * S, None, 2): 1,
+                                           (2, None, -10 * S, 10 * S, None, 8): 1, (2, None, 0, 20 * S, None, 8): 1})
+    shuffles = [df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") for df in (tumbling, sliding)]
+    assert shuffles == [0, 1]

@@ -1,10 +1,12 @@
 """Count, time and session windows on hand-made rows, against brute force."""
 
 import random
+from collections import Counter
 
 from pyspark.sql import functions as F
 
 from feeds import at, feed
+from oracle import spark_rows
 from rillet.operators import count_windows as cw
 from rillet.operators.ordering import ordered_prefix
 from rillet.operators.quality import late_rows
@@ -143,3 +145,17 @@ def test_wide_windows_that_slide_by_little(spark):
     values = list(zip(times, [1, 2, 4, 8, 16, 32]))
     sums = {(7 * S * i, sum(n for t, n in values if 7 * i <= t < 7 * i + 600)) for i in range(-100, 600)}
     assert found == {(start, total) for start, total in sums if total}
+
+
+def test_sliding_sums_before_1970_with_null_keys_and_times(spark):
+    rng = random.Random(12)
+    rows = [(rng.choice(["a", "", None]), rng.randint(-400, 400), rng.choice([rng.randint(-9, 9), 2 ** 31 - 1])) for _ in range(300)]
+    rows += rows[:20] + [("a", None, 5)]
+    df = spark.createDataFrame(rows, "key string, s long, n int").select("key", F.timestamp_seconds("s").alias("at"), "n")
+    for size, slide in ((30, 10), (25, 10), (7, 3)):
+        want = Counter()
+        for key, at, n in rows:
+            for start in () if at is None else range(at // slide * slide, at - size, -slide):
+                want[key, start * S, (start + size) * S] += n
+        found = spark_rows(window_sum(df, "at", size * S, slide * S, by=["key"]))
+        assert found == Counter((*window, total) for window, total in want.items())
